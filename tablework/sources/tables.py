@@ -139,7 +139,7 @@ class ManagedTable:
             for f in schema.fields])
 
     # -- writing ------------------------------------------------------------
-    def replace(self, df: DataFrame, keep_schema: bool = False) -> int:
+    def replace(self, df: DataFrame, keep_schema: bool = False, info: dict | None = None) -> int:
         """Truncate-and-insert as one new version.
 
         With ``keep_schema`` the rows are cast to the stored column types
@@ -149,7 +149,7 @@ class ManagedTable:
         if keep_schema and base:
             df = conform(df, self.schema())
         seg = self._write_segment(df)
-        return self._publish([seg], df.schema, base, {"op": "replace"})
+        return self._publish([seg], df.schema, base, {"op": "replace", **(info or {})})
 
     def append(self, df: DataFrame, policy: str = "add_columns") -> int:
         """Add rows as a new segment after checking the schema policy.
