@@ -153,13 +153,12 @@ def order_routes():
 
 def split_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route every row to the first matching branch (refund, priority, review, standard)
-    and write each branch to its own table."""
+    and write the branches in one job, one folder per branch (``route=<name>``)."""
     tagged = routing.route_first_match(table(spark, data_dir, "shop_orders"), order_routes(),
-                                       default="standard").persist()
-    root = work_dir(spark, "order_routes")
-    for name in ("refund", "priority", "review", "standard"):
-        ManagedTable(spark, f"{root}/{name}").replace(tagged.filter(F.col("route") == name))
-    return tagged
+                                       default="standard")
+    store = ManagedTable(spark, work_dir(spark, "order_routes"))
+    store.replace(tagged, partition_by=["route"])
+    return store.read()
 
 
 SPLIT_ROUTES_SQL = """

@@ -117,9 +117,12 @@ class ManagedTable:
                           json.dumps(body))
         return v
 
-    def _write_segment(self, df: DataFrame) -> str:
+    def _write_segment(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         seg = f"seg-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(f"{self.path}/{seg}")
+        w = df.write.mode("errorifexists")
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        w.parquet(f"{self.path}/{seg}")
         return seg
 
     # -- reading ------------------------------------------------------------
@@ -139,17 +142,28 @@ class ManagedTable:
             for f in schema.fields])
 
     # -- writing ------------------------------------------------------------
-    def replace(self, df: DataFrame, keep_schema: bool = False, info: dict | None = None) -> int:
+    def replace(self, df: DataFrame, keep_schema: bool = False, info: dict | None = None,
+                partition_by: Sequence[str] = ()) -> int:
         """Truncate-and-insert as one new version.
 
         With ``keep_schema`` the rows are cast to the stored column types
         (missing columns become typed nulls) before they are written.
+        ``partition_by`` writes one folder per value (``col=value``), e.g. one
+        folder per branch of a split, in a single job.
         """
         base = self.version()
         if keep_schema and base:
             df = conform(df, self.schema())
-        seg = self._write_segment(df)
-        return self._publish([seg], df.schema, base, {"op": "replace", **(info or {})})
+        seg = self._write_segment(df, partition_by)
+        return self._publish([seg], df.schema, base,
+                             {"op": "replace", "partition_by": list(partition_by), **(info or {})})
+
+    def partition_path(self, **values: str) -> str:
+        """Folder of one partition of the current version (for tables written with
+        ``partition_by``), readable as a table of its own."""
+        m = self.manifest()
+        parts = "/".join(f"{k}={v}" for k, v in values.items())
+        return f"{self.path}/{m['segments'][0]}/{parts}"
 
     def append(self, df: DataFrame, policy: str = "add_columns") -> int:
         """Add rows as a new segment after checking the schema policy.
