@@ -151,7 +151,7 @@ def daily_feed_metrics(raw: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def backfill_daily(spark: SparkSession, data_dir: str, start: str = "2026-01-01",
-                   end: str = "2026-07-31", chunk_days: int = 31) -> DataFrame:
+                   end: str = "2026-07-31", chunk_days: int = 92) -> DataFrame:
     """Recompute daily feed metrics for [start, end], a chunk of windows per job.
 
     Each chunk overwrites only its own day partitions and then records its
