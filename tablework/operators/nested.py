@@ -39,7 +39,7 @@ def explode_column(df: DataFrame, column: str, alias: str | None = None, keep_em
         raise ValueError(f"{column} is a struct; flatten it instead of exploding")
     name = alias or column.split(".")[-1]
     gen = F.posexplode_outer(c) if keep_empty else F.posexplode(c)
-    rest = [F.col(x) for x in df.columns if x != name]
+    rest = [F.col(x) for x in df.columns if x not in (name, column)]
     out = df.select(*rest, gen.alias("_pos", name))
     if index_col:
         out = out.withColumn(index_col, (F.col("_pos") + 1).cast("int"))
