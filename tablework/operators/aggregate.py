@@ -133,3 +133,14 @@ def unpivot(df: DataFrame, ids: Sequence[str], columns: Sequence[str],
         {c: F.col(c).cast(value_type) for c in columns})
     out = src.unpivot(list(ids), list(columns), name_col, value_col)
     return out if include_nulls else out.filter(F.col(value_col).isNotNull())
+
+
+def percentile_by_group(df: DataFrame, keys: Sequence[str], column: str, p: float,
+                        alias: str | None = None) -> DataFrame:
+    """Interpolated percentile of ``column`` per group."""
+    return df.groupBy(*keys).agg(F.percentile(F.col(column), F.lit(p)).alias(alias or f"p{int(p * 100)}_{column}"))
+
+
+def date_bucket(df: DataFrame, ts: str, unit: str = "day", alias: str = "bucket") -> DataFrame:
+    """Truncate a timestamp to hour, day, week, month, quarter or year."""
+    return df.withColumn(alias, F.date_trunc(unit, F.col(ts)).cast("timestamp_ntz"))

@@ -123,3 +123,19 @@ def scd2(dim: DataFrame, incoming: DataFrame, key: str, tracked: Sequence[str],
         lambda r: r.isNotNull())
     applied = j.select(F.explode(rows).alias("r")).select("r.*")
     return history.unionByName(applied)
+
+
+def cache_point(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Materialise a result that several branches reuse.
+
+    With ``path`` the rows are written to the shared folder and read back (lineage
+    is cut and the snapshot survives lost executors); without it the frame is
+    checkpointed reliably into the session's checkpoint folder.
+    """
+    if path:
+        df.write.mode("errorifexists").parquet(path)
+        return df.sparkSession.read.parquet(path)
+    from tablework.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -141,7 +141,7 @@ def range_join(points: DataFrame, ranges: DataFrame, point_col: str, start_col:
 
 def asof_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
               left_ts: str, right_ts: str, right_cols: Sequence[str],
-              right_tiebreak: str | None = None, chunk: str = "day") -> DataFrame:
+              right_tiebreak: str | None = None, chunk: str = "DAY") -> DataFrame:
     """For each left row, the right row of the same key with the greatest
     ``right_ts <= left_ts`` (ties to the greatest ``right_tiebreak``).
 
@@ -164,7 +164,11 @@ def asof_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
         F.col(right_key).alias("_k"), F.col(right_ts).alias("_t"), F.lit(0).alias("_kind"),
         F.col(order_tb).cast("long").alias("_tb"), F.lit(None).cast(l_type).alias("_lrow"),
         payload.alias("_p")).filter(F.col("_k").isNotNull())
-    u = l_side.unionByName(r_side).withColumn("_chunk", F.date_trunc(chunk, F.col("_t")))
+    from tablework.functions.columns import epoch_ntz
+
+    # chunk id = whole ``chunk`` units since the epoch (independent of the session zone)
+    u = l_side.unionByName(r_side).withColumn(
+        "_chunk", F.timestamp_diff(chunk, epoch_ntz(), F.col("_t").cast("timestamp_ntz")))
     w_local = (Window.partitionBy("_k", "_chunk")
                .orderBy("_t", "_kind", "_tb")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -157,3 +157,52 @@ def _normalize(df: DataFrame, col: str, st: T.StructType, name: str,
         ex = ex.withColumn("_row_id", F.sha2(F.concat_ws("\u0000", "_parent_id",
                                                           F.col("_pos").cast("string")), 256))
         _normalize(ex, "_el", et, child_name, tables, parent_cols=["_parent_id"])
+
+
+def _variant_path(path: str) -> tuple[str, bool]:
+    """``a.b[0].c`` / ``a.b[*].c`` -> (JSON path, is_wildcard)."""
+    p = path.strip()
+    wild = "[*]" in p
+    return "$." + p if not p.startswith("$") else p, wild
+
+
+def _element_getter(sub: str):
+    def get(x: Column) -> Column:
+        return F.try_variant_get(x, sub, "string")
+    return get
+
+
+def json_records(df: DataFrame, column: str, mapping: dict[str, str],
+                 coercions: dict[str, str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Project nested JSON (a Variant column) to flat columns through a path map.
+
+    Paths use dots and ``[i]`` indexes; ``[*]`` collects every element into an
+    array; ``path|default=v`` supplies a value for missing or null. Coercions
+    (int, float, bool, str, iso_datetime, lower, upper) never fail: a value that
+    does not convert becomes null.
+    """
+    from tablework.functions.columns import iso_to_ntz
+
+    coercions = coercions or {}
+    out = [F.col(c) for c in keep]
+    for name, spec in mapping.items():
+        path, _, default = spec.partition("|default=")
+        jp, wild = _variant_path(path)
+        if wild:
+            head, tail = jp.split("[*]", 1)
+            arr = F.try_variant_get(F.col(column), head, "array<variant>")
+            sub = "$" + tail if tail else "$"
+            val = F.transform(arr, _element_getter(sub))
+        else:
+            val = F.try_variant_get(F.col(column), jp, "string")
+        if default:
+            val = F.coalesce(val, F.lit(default)) if not wild else val
+        kind = coercions.get(name)
+        if kind and not wild:
+            val = {"int": lambda v: v.try_cast("bigint"), "float": lambda v: v.try_cast("double"),
+                   "bool": lambda v: F.when(F.lower(v).isin("true", "1", "yes", "y", "t"), True)
+                   .when(F.lower(v).isin("false", "0", "no", "n", "f"), False),
+                   "str": lambda v: v, "iso_datetime": iso_to_ntz,
+                   "lower": F.lower, "upper": F.upper}[kind](val)
+        out.append(val.alias(name))
+    return df.select(*out)

@@ -137,3 +137,18 @@ def _check_columns(df: DataFrame, cols: Sequence[str]) -> None:
     missing = [c for c in cols if c.lower() not in have]
     if missing:
         raise ValueError(f"unknown columns: {missing}")
+
+
+def sample_first(df: DataFrame, n: int | None = None, percent: float | None = None) -> DataFrame:
+    """The first rows: ``n`` of them, or ``percent`` of the row count rounded (at least 1)."""
+    if n is None:
+        if percent is None:
+            raise ValueError("give n or percent")
+        total = df.count()
+        n = max(1, round(total * percent / 100.0))
+    return df.limit(n)
+
+
+def cap_rows(df: DataFrame, max_rows: int) -> DataFrame:
+    """Row cap for development runs and guard rails (a plain limit)."""
+    return df.limit(max_rows)

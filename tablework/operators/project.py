@@ -308,3 +308,26 @@ def wrangle_preview(df: DataFrame, steps: Sequence[Mapping[str, Any]],
         prev = cur
     sample.unpersist()
     return report
+
+
+def map_columns(df: DataFrame, mappings: Mapping[str, str],
+                skipped: Sequence[str] = ()) -> DataFrame:
+    """Rename columns for a sink and drop skipped ones (matched ignoring case).
+
+    Unmapped, unskipped columns keep their names; skipping every column is an error.
+    """
+    skip = {s.lower() for s in skipped}
+    keep = [c for c in df.columns if c.lower() not in skip]
+    if not keep:
+        raise ValueError("every column is skipped; nothing would be written")
+    lower = {k.lower(): v for k, v in mappings.items()}
+    return df.select(*[F.col(c).alias(lower.get(c.lower(), c)) for c in keep])
+
+
+def sql_transform(spark, sql: str, inputs: Mapping[str, DataFrame]) -> DataFrame:
+    """User SQL over named inputs written as ``{name}`` placeholders.
+
+    Inputs are bound to this one query (no session-wide temporary views), so
+    only the wired inputs are visible and names never collide between queries.
+    """
+    return spark.sql(sql, **dict(inputs))
