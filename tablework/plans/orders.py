@@ -428,23 +428,68 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer's latest orders in time order: sequence, price ranks, previous
-    price, next order time, running quantity, first order, quartile, percent rank."""
+    price, next order time, running quantity, first order, quartile, percent rank.
+
+    Skew-safe plan (one customer may hold a large share of all orders): the
+    time-ordered windows run per (customer, day), and a compact table with one
+    row per customer-day carries row offsets, running quantity and the
+    neighbouring rows across days. Price ranks come from a per-customer price
+    histogram, whose size is bounded by distinct prices, not by orders.
+    """
+    from tablework.functions.columns import epoch_ntz
+
     df = (latest_orders(spark, data_dir).filter(F.col("customer_id").isNotNull())
-          .withColumn("customer_key", upper_key("customer_id")))
-    by_time = Window.partitionBy("customer_key").orderBy("created_at", "order_id")
+          .select(upper_key("customer_id").alias("customer_key"), "order_id", "created_at",
+                  "price", "quantity")
+          .withColumn("_day", F.timestamp_diff("DAY", epoch_ntz(), F.col("created_at"))))
+    key = ["customer_key", "_day"]
+    by_time = Window.partitionBy(*key).orderBy("created_at", "order_id")
+    local = df.select(
+        "customer_key", "_day", "order_id", "price",
+        F.row_number().over(by_time).alias("_seq"),
+        F.sum("quantity").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_run"),
+        F.lag("price").over(by_time).alias("_prev"),
+        F.lead("created_at").over(by_time).alias("_next"))
+    order_key = F.struct("created_at", "order_id")
+    days = df.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_cnt"), F.sum("quantity").alias("_qty"),
+        F.min_by("order_id", order_key).alias("_first_id"), F.max_by("price", order_key).alias("_last_price"),
+        F.min("created_at").alias("_first_at"))
+    per_key = Window.partitionBy("customer_key").orderBy("_day")
+    before = per_key.rowsBetween(Window.unboundedPreceding, -1)
+    carry = days.select(
+        *key, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"),
+        F.sum("_qty").over(before).alias("_qty_off"),
+        F.lag("_last_price").over(per_key).alias("_prev_day_price"),
+        F.lead("_first_at").over(per_key).alias("_next_day_at"),
+        F.first("_first_id").over(per_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        .alias("first_order_id"),
+        F.sum("_cnt").over(Window.partitionBy("customer_key")).alias("_n"))
+    hist = df.groupBy("customer_key", "price").agg(F.count(F.lit(1)).alias("_c"))
     by_price = Window.partitionBy("customer_key").orderBy(F.col("price").desc_nulls_last())
-    running = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.select(
-        "customer_key", "order_id",
-        F.row_number().over(by_time).alias("seq"),
-        F.rank().over(by_price).alias("price_rank"),
-        F.dense_rank().over(by_price).alias("price_dense_rank"),
-        F.lag("price").over(by_time).alias("prev_price"),
-        F.lead("created_at").over(by_time).alias("next_created_at"),
-        F.sum("quantity").over(running).cast("long").alias("running_qty"),
-        F.first("order_id").over(running).alias("first_order_id"),
-        F.ntile(4).over(by_time).alias("quartile"),
-        F.percent_rank().over(by_time).alias("pct_rank"))
+    ranks = hist.select(
+        F.col("customer_key").alias("_rk"), F.col("price").alias("_rp"),
+        (F.coalesce(F.sum("_c").over(by_price.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1)
+        .cast("int").alias("price_rank"),
+        F.dense_rank().over(by_price).alias("price_dense_rank"))
+    j = (local.join(carry, key)
+         .join(ranks, (F.col("customer_key") == F.col("_rk")) & F.col("price").eqNullSafe(F.col("_rp"))))
+    seq = F.col("_off") + F.col("_seq")
+    n = F.col("_n")
+    q, r = F.floor(n / 4), n % 4
+    big = r * (q + 1)
+    quartile = (F.when(q == 0, seq)
+                .when(seq <= big, F.floor((seq - 1) / (q + 1)) + 1)
+                .otherwise(r + F.floor((seq - big - 1) / q) + 1))
+    run = (F.when(F.col("_qty_off").isNull(), F.col("_run"))
+           .when(F.col("_run").isNull(), F.col("_qty_off"))
+           .otherwise(F.col("_qty_off") + F.col("_run")))
+    return j.select(
+        "customer_key", "order_id", seq.cast("int").alias("seq"), "price_rank", "price_dense_rank",
+        F.when(F.col("_seq") == 1, F.col("_prev_day_price")).otherwise(F.col("_prev")).alias("prev_price"),
+        F.coalesce(F.col("_next"), F.col("_next_day_at")).alias("next_created_at"),
+        run.cast("long").alias("running_qty"), "first_order_id", quartile.cast("int").alias("quartile"),
+        F.when(n > 1, (seq - 1) / (n - 1)).otherwise(F.lit(0.0)).cast("double").alias("pct_rank"))
 
 
 CUSTOMER_WINDOWS_SQL = f"""
