@@ -186,3 +186,40 @@ def asof_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
         "_match", F.coalesce("_m", "_carry"))
     return matched.select(*[F.col(f"_lrow.{c}").alias(c) for c in left.columns],
                           *[F.col(f"_match.{c}").alias(c) for c in right_cols])
+
+
+def active_counts(points: DataFrame, point_col: str, ranges: DataFrame, start_col: str,
+                  end_col: str, group_cols: Sequence[str] = (), out_col: str = "active",
+                  chunk: str = "HOUR") -> DataFrame:
+    """For each point, the number of ranges ``[start, end]`` (both ends inclusive) that
+    contain it, optionally only ranges with the point's ``group_cols`` values.
+
+    A sweep instead of a join: range starts add one, range ends subtract one,
+    and a point reads the running sum at its time (starts sort before points,
+    points before ends at equal times). Running sums are computed per
+    (group, time chunk) and carried across chunks through one row per
+    (group, chunk), so no point-range pairs are produced and a busy group or
+    hour is split by chunk. Every point row is returned once with the count.
+    """
+    from tablework.functions.columns import epoch_ntz
+
+    g = list(group_cols)
+    row = F.struct(*[F.col(c).alias(c) for c in points.columns])
+    row_type = points.select(row.alias("r")).schema["r"].dataType
+    ev_pts = points.select(*g, F.col(point_col).alias("_t"), F.lit(1).alias("_kind"),
+                           F.lit(0).alias("_d"), row.alias("_row"))
+    starts = ranges.select(*g, F.col(start_col).alias("_t"), F.lit(0).alias("_kind"),
+                           F.lit(1).alias("_d"), F.lit(None).cast(row_type).alias("_row"))
+    ends = ranges.select(*g, F.col(end_col).alias("_t"), F.lit(2).alias("_kind"),
+                         F.lit(-1).alias("_d"), F.lit(None).cast(row_type).alias("_row"))
+    ev = (ev_pts.unionByName(starts).unionByName(ends)
+          .withColumn("_chunk", F.timestamp_diff(chunk, epoch_ntz(), F.col("_t").cast("timestamp_ntz"))))
+    local_w = (Window.partitionBy(*g, "_chunk").orderBy("_t", "_kind")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ev.withColumn("_run", F.sum("_d").over(local_w)).filter(F.col("_kind") == 1)
+    totals = ev.groupBy(*g, "_chunk").agg(F.sum("_d").alias("_tot"))
+    carry_w = Window.partitionBy(*g).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*g, "_chunk", F.coalesce(F.sum("_tot").over(carry_w), F.lit(0)).alias("_carry"))
+    return (local.join(carry, [*g, "_chunk"])
+            .select(*[F.col(f"_row.{c}").alias(c) for c in points.columns],
+                    (F.col("_carry") + F.col("_run")).cast("long").alias(out_col)))

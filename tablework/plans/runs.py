@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.operators import monitor, quality
-from tablework.operators.joins import range_join
+from tablework.operators.joins import active_counts
 from tablework.plans.common import table
 
 
@@ -155,19 +155,29 @@ def run_duration_percentiles_approx(spark: SparkSession, data_dir: str,
 
 
 def steps_concurrent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each step run, the other executions running when it started (interval
-    join through hour bins), and how many of them belong to the same workflow."""
+    """For each step run, the other executions running when it started, and how many
+    of them belong to the same workflow.
+
+    Counts come from an interval sweep (no step x run pairs): runs active at the
+    step's start over all workflows and within its workflow, minus the step's
+    own run when that run contains the start.
+    """
     steps = table(spark, data_dir, "step_results").select("run_id", "step_id", "workflow_id",
                                                          "started_at")
     runs = (_executions(spark, data_dir).filter(F.col("completed_at").isNotNull())
-            .select(F.col("execution_id").alias("e_id"), F.col("workflow_id").alias("e_wf"),
-                    F.col("started_at").alias("e_start"), F.col("completed_at").alias("e_end")))
-    pairs = range_join(steps, runs, "started_at", "e_start", "e_end", bin_seconds=3600, how="left")
-    other = F.col("e_id").isNotNull() & (F.col("e_id") != F.col("run_id"))
-    return (pairs.groupBy("run_id", "step_id", "started_at", "workflow_id")
-            .agg(F.count_if(other).alias("concurrent_runs"),
-                 F.count_if(other & (F.col("e_wf") == F.col("workflow_id"))).alias("same_workflow_runs"))
-            .select("run_id", "step_id", "started_at", "concurrent_runs", "same_workflow_runs"))
+            .select("execution_id", "workflow_id", "started_at", "completed_at"))
+    total = active_counts(steps, "started_at", runs, "started_at", "completed_at", [], "_all")
+    same = active_counts(total, "started_at", runs, "started_at", "completed_at", ["workflow_id"], "_same")
+    own = runs.select(F.col("execution_id").alias("_own_id"), F.col("workflow_id").alias("_own_wf"),
+                      F.col("started_at").alias("_own_start"), F.col("completed_at").alias("_own_end"))
+    j = same.join(own, same["run_id"] == own["_own_id"], "left")
+    inside = (F.col("_own_id").isNotNull() & (F.col("_own_start") <= F.col("started_at"))
+              & (F.col("started_at") <= F.col("_own_end")))
+    mine = F.when(inside, 1).otherwise(0)
+    mine_same = F.when(inside & (F.col("_own_wf") == F.col("workflow_id")), 1).otherwise(0)
+    return j.select("run_id", "step_id", "started_at",
+                    (F.col("_all") - mine).cast("long").alias("concurrent_runs"),
+                    (F.col("_same") - mine_same).cast("long").alias("same_workflow_runs"))
 
 
 CONCURRENT_SQL = """
