@@ -201,7 +201,8 @@ def top_level_keys(spark: SparkSession, data_dir: str) -> DataFrame:
          .withColumn("m", F.from_json("body", "map<string,string>"))
          .filter(F.col("m").isNotNull() & F.ltrim("body").startswith("{")))
     keys = nested.json_top_level_keys(r, "body", "endpoint", 50)
-    return (r.join(keys, "endpoint")
+    # at most 50 keys per endpoint, so the key list is small by construction
+    return (r.join(F.broadcast(keys), "endpoint")
             .select("response_id", "endpoint", "key", F.element_at("m", F.col("key")).alias("value_text")))
 
 

@@ -896,3 +896,24 @@ def kafka_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     from tablework.sources.kafka import encode_messages
 
     return encode_messages(latest_orders(spark, data_dir), "order_id")
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day: rows landed, rows that arrived more than a day after their
+    version time, the share of late rows and the longest delay in hours."""
+    df = table(spark, data_dir, "shop_orders")
+    delay_h = F.timestamp_diff("SECOND", F.col("updated_at"), F.col("ingested_at")) / 3600.0
+    late = F.col("ingested_at") > F.col("updated_at") + F.expr("INTERVAL 1 DAY")
+    return (df.groupBy(F.to_date("ingested_at").alias("landing_day"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"),
+                 F.round(F.max(delay_h), 2).alias("max_delay_hours"))
+            .withColumn("late_pct", F.round(F.col("late_rows") * 100.0 / F.col("rows"), 2)))
+
+
+LATE_ARRIVALS_SQL = """
+SELECT CAST(ingested_at AS DATE) AS landing_day, count(*) AS rows,
+       count(*) FILTER (WHERE ingested_at > updated_at + INTERVAL 1 DAY) AS late_rows,
+       round(max(date_diff('microsecond', updated_at, ingested_at)) / 3600000000.0, 2) AS max_delay_hours,
+       round(100.0 * count(*) FILTER (WHERE ingested_at > updated_at + INTERVAL 1 DAY) / count(*), 2)
+         AS late_pct
+FROM shop_orders GROUP BY 1"""

@@ -220,3 +220,24 @@ def quality_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         found = monitor.quality_findings(results, name, F.lit(total))
         out = found if out is None else out.unionByName(found)
     return out
+
+
+def run_event_hygiene(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pipeline: events, events recorded more than once, and events recorded more
+    than an hour after they completed (late records skew time-based monitors)."""
+    ev = table(spark, data_dir, "run_events")
+    per_event = ev.groupBy("pipeline_id", "event_id").agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.max(F.col("recorded_at") > F.col("completed_at") + F.expr("INTERVAL 1 HOUR")).alias("_late"))
+    return per_event.groupBy("pipeline_id").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(F.col("_copies") > 1).alias("recorded_twice"),
+        F.count_if(F.coalesce(F.col("_late"), F.lit(False))).alias("recorded_late"))
+
+
+EVENT_HYGIENE_SQL = """
+WITH p AS (SELECT pipeline_id, event_id, count(*) AS copies,
+                  bool_or(recorded_at > completed_at + INTERVAL 1 HOUR) AS late
+           FROM run_events GROUP BY 1, 2)
+SELECT pipeline_id, count(*) AS events, count(*) FILTER (WHERE copies > 1) AS recorded_twice,
+       count(*) FILTER (WHERE coalesce(late, false)) AS recorded_late
+FROM p GROUP BY 1"""

@@ -38,6 +38,7 @@ CASES = [
     (o.star_schema, o.STAR_SCHEMA_SQL),
     (o.wide_table, o.WIDE_TABLE_SQL),
     (o.table_tests, o.TABLE_TESTS_SQL),
+    (o.late_arrivals, o.LATE_ARRIVALS_SQL),
 ]
 
 
