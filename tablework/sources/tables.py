@@ -135,11 +135,10 @@ class ManagedTable:
         if not m["segments"]:
             return self.spark.createDataFrame([], schema)
         paths = [f"{self.path}/{s}" for s in m["segments"]]
-        df = self.spark.read.option("mergeSchema", "true").parquet(*paths)
-        present = set(df.columns)
-        return df.select(*[
-            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.fields])
+        # The manifest holds the table schema, so no footer-merging pass is needed:
+        # a column a segment lacks (added later by a policy) reads as null.
+        df = self.spark.read.schema(schema).parquet(*paths)
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
     # -- writing ------------------------------------------------------------
     def replace(self, df: DataFrame, keep_schema: bool = False, info: dict | None = None,
