@@ -19,7 +19,7 @@ from tablework.operators.schema import contract_check
 from tablework.plans.common import (AMOUNT_SQL, LATEST_ORDERS_SQL, PRICE_DEC_SQL, TRUTHY_SQL,
                                     latest_orders, table)
 from tablework.session import work_dir
-from tablework.sources.tables import ManagedTable
+from tablework.sources.tables import ManagedTable, write_branches
 
 # -- de-duplication -------------------------------------------------------------
 
@@ -241,11 +241,14 @@ def dead_letter_load(spark: SparkSession, data_dir: str) -> DataFrame:
     Pass and reject are two filters of one rule evaluation, so every row lands
     in exactly one of them.
     """
-    parts = quality.dq_split(table(spark, data_dir, "shop_orders"), load_rules())
+    raw = table(spark, data_dir, "shop_orders")
+    rules = load_rules()
     root = work_dir(spark, "orders_load")
     good, dead = ManagedTable(spark, f"{root}/orders"), ManagedTable(spark, f"{root}/dead_letter")
-    good.append(parts["pass"])
-    dead.append(parts["reject"])
+    tagged = raw.withColumn("failed_rules", quality.failed_rule_names(rules)).withColumn(
+        "_outcome", F.when(quality.passed(quality.all_true(rules)), "pass").otherwise("reject"))
+    write_branches(tagged, "_outcome", {"pass": (good, raw.columns),
+                                        "reject": (dead, [*raw.columns, "failed_rules"])})
     return dead.read()
 
 
@@ -722,11 +725,14 @@ def medallion(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "orders_medallion")
     bronze = ManagedTable(spark, f"{root}/bronze")
     bronze.replace(table(spark, data_dir, "shop_orders"))
-    parts = quality.dq_split(ordering.latest(bronze.read(), ["order_id"], "updated_at"),
-                             silver_rules())
-    silver = ManagedTable(spark, f"{root}/silver")
-    silver.replace(parts["pass"])
-    ManagedTable(spark, f"{root}/rejects").replace(parts["reject"])
+    latest_rows = ordering.latest(bronze.read(), ["order_id"], "updated_at")
+    rules = silver_rules()
+    silver, rejects = ManagedTable(spark, f"{root}/silver"), ManagedTable(spark, f"{root}/rejects")
+    tagged = latest_rows.withColumn("failed_rules", quality.failed_rule_names(rules)).withColumn(
+        "_outcome", F.when(quality.passed(quality.all_true(rules)), "pass").otherwise("reject"))
+    write_branches(tagged, "_outcome", {"pass": (silver, latest_rows.columns),
+                                        "reject": (rejects, [*latest_rows.columns, "failed_rules"])},
+                   mode="replace")
     s = silver.read()
     gold_df = (s.groupBy(month_start("created_at").alias("month"), lower_trim("region").alias("region"))
                .agg(F.count(F.lit(1)).alias("orders"),

@@ -125,6 +125,10 @@ class ManagedTable:
         w.parquet(f"{self.path}/{seg}")
         return seg
 
+    def _segment_path(self, seg: str) -> str:
+        """Segments are folders of this table, or full paths of shared branch folders."""
+        return seg if (":" in seg or seg.startswith("/")) else f"{self.path}/{seg}"
+
     # -- reading ------------------------------------------------------------
     def read(self, version: int | None = None) -> DataFrame:
         """The table at its newest (or a given) version; union by column name."""
@@ -134,7 +138,7 @@ class ManagedTable:
         schema = T.StructType.fromJson(json.loads(m["schema"]))
         if not m["segments"]:
             return self.spark.createDataFrame([], schema)
-        paths = [f"{self.path}/{s}" for s in m["segments"]]
+        paths = [self._segment_path(s) for s in m["segments"]]
         # The manifest holds the table schema, so no footer-merging pass is needed:
         # a column a segment lacks (added later by a policy) reads as null.
         df = self.spark.read.schema(schema).parquet(*paths)
@@ -203,6 +207,34 @@ class ManagedTable:
         return self._publish([seg], merged.schema, base, {"op": "merge"})
 
 
+def write_branches(df: DataFrame, tag_col: str,
+                   targets: dict[str, tuple[ManagedTable, Sequence[str]]],
+                   mode: str = "append") -> dict[str, int]:
+    """Write the branches of a split in one pass and publish each to its table.
+
+    ``targets`` maps a tag value to (table, columns). The rows are written once,
+    partitioned by ``tag_col``; each table's next manifest then points at its
+    branch folder (``tag_col=value``), with its own column list. So a split into
+    pass and reject tables scans and evaluates the source once, not once per
+    branch. ``mode`` is append (add the folder as a segment) or replace.
+    """
+    first = next(iter(targets.values()))[0]
+    seg = f"{first.path}/seg-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").partitionBy(tag_col).parquet(seg)
+    versions = {}
+    for value, (table, columns) in targets.items():
+        folder = f"{seg}/{tag_col}={value}"
+        schema = T.StructType([df.schema[c] for c in columns])
+        if not path_exists(table.spark, folder):
+            table.spark.createDataFrame([], schema).write.parquet(folder)
+        base = table.version()
+        segments = [folder]
+        if mode == "append" and base:
+            segments = table.manifest(base)["segments"] + [folder]
+        versions[value] = table._publish(segments, schema, base, {"op": mode})
+    return versions
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns from ``df`` cast to its types; absent ones as null."""
     present = {c.lower(): c for c in df.columns}

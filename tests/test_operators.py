@@ -214,3 +214,18 @@ def test_wrangle_names_failing_step(spark):
         project.wrangle(df, [{"op": "derive", "columns": [{"name": "b", "expression": "a + 1"}]},
                              {"op": "select", "columns": ["nope"]}])
     assert "step 2 (select)" in str(err.value)
+
+
+def test_write_branches_one_pass_two_tables(spark):
+    from tablework.sources.tables import write_branches
+
+    df = spark.createDataFrame([(1, "ok", None), (2, "bad", "r1"), (3, "ok", None)],
+                               "id int, tag string, why string")
+    root = work_dir(spark, "branches_unit")
+    good, bad = ManagedTable(spark, f"{root}/good"), ManagedTable(spark, f"{root}/bad")
+    targets = {"ok": (good, ["id"]), "bad": (bad, ["id", "why"]), "none": (ManagedTable(spark, f"{root}/none"), ["id"])}
+    write_branches(df, "tag", targets)
+    write_branches(df, "tag", targets)
+    assert rows(good.read()) == [(1,), (1,), (3,), (3,)]
+    assert rows(bad.read()) == [(2, "r1"), (2, "r1")]
+    assert targets["none"][0].read().count() == 0
