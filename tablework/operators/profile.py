@@ -63,21 +63,34 @@ def _value_stats(df: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
 
 
 def profile(df: DataFrame, include: Sequence[str] | None = None,
-            exclude: Sequence[str] = ()) -> DataFrame:
+            exclude: Sequence[str] = (), exact_median_max_distinct: int = 5_000_000,
+            approx_accuracy: int = 1_000_000) -> DataFrame:
     """One row per column: type, counts, null and distinct shares, min/max in the
     column's own order, top value (ties to the smallest) and its count, mean /
-    median / population stddev for numbers, average and max length for text."""
+    median / population stddev for numbers, average and max length for text.
+
+    The exact median keeps a value-count map of the column in one aggregate
+    buffer, so it is used while the column has at most
+    ``exact_median_max_distinct`` distinct values (known from the frequency
+    pass); above that the median is ``percentile_approx`` with fixed memory and
+    a rank error of at most 1 / ``approx_accuracy`` of the row count.
+    """
     fields = [f for f in df.schema.fields
               if (include is None or f.name in include) and f.name not in exclude]
+    vs = _value_stats(df, fields).cache()
+    numeric = [f.name for f in fields if _is_numeric(f.dataType)]
+    distinct = {r["column_name"]: r["distinct_count"] for r in
+                vs.filter(F.col("column_name").isin(numeric)).select("column_name", "distinct_count").collect()}
     aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         c = F.col(f.name)
         aggs += [F.count_if(c.isNull()).alias(f"nul{i}"), F.min(c).alias(f"min{i}"),
                  F.max(c).alias(f"max{i}")]
         if _is_numeric(f.dataType):
-            aggs += [F.avg(c.cast("double")).alias(f"avg{i}"),
-                     F.median(c.cast("double")).alias(f"med{i}"),
-                     F.stddev_pop(c.cast("double")).alias(f"sd{i}")]
+            x = c.cast("double")
+            exact = distinct.get(f.name, 0) <= exact_median_max_distinct
+            med = F.median(x) if exact else F.percentile_approx(x, 0.5, approx_accuracy).cast("double")
+            aggs += [F.avg(x).alias(f"avg{i}"), med.alias(f"med{i}"), F.stddev_pop(x).alias(f"sd{i}")]
         if isinstance(f.dataType, T.StringType):
             aggs += [F.avg(F.char_length(c)).alias(f"al{i}"),
                      F.max(F.char_length(c)).alias(f"ml{i}")]
@@ -100,7 +113,6 @@ def profile(df: DataFrame, include: Sequence[str] | None = None,
             (F.round(F.col(f"al{i}"), 2) if txt else F.lit(None).cast("double")).alias("avg_length"),
             (F.col(f"ml{i}").cast("long") if txt else F.lit(None).cast("long")).alias("max_length")))
     per_col = wide.select(F.inline(F.array(*rows)))
-    vs = _value_stats(df, fields)
     out = per_col.join(vs, "column_name", "left")
     non_null = F.col("row_count") - F.col("null_count")
     return out.select(
