@@ -45,3 +45,24 @@ def split_routes(df: DataFrame, routes: Sequence[tuple[str, str | Column]],
 def switch(df: DataFrame, column: str, case_value: object) -> DataFrame:
     """Rows whose column equals one case value."""
     return df.filter(F.col(column) == F.lit(case_value))
+
+
+def lookup_row(df: DataFrame, condition: str | Column | None = None,
+               order_by: Sequence[str | Column] = (), max_rows: int = 1,
+               fail_on_empty: bool = False) -> dict:
+    """Capture a small result for later steps: the first row (or up to ``max_rows``
+    rows) matching ``condition`` in ``order_by`` order, with count and emptiness.
+
+    Only ``max_rows`` rows ever reach the driver (a bounded top-n); the count
+    is a separate aggregate.
+    """
+    from tablework.operators.ordering import order_column
+
+    sel = df if condition is None else df.filter(
+        F.expr(condition) if isinstance(condition, str) else condition)
+    ordered = sel.orderBy(*[order_column(o) for o in order_by]) if order_by else sel
+    rows = [r.asDict() for r in ordered.limit(max_rows).collect()]
+    if fail_on_empty and not rows:
+        raise LookupError("lookup returned no rows")
+    return {"firstRow": rows[0] if rows else None, "rows": rows,
+            "count": sel.count(), "isEmpty": not rows}
