@@ -74,6 +74,9 @@ def test_union_variants(spark):
     assert a.unionAll(b).count() == 3 and a.union(b).distinct().count() == 2
     by_name = a.unionByName(c, allowMissingColumns=True)
     assert rows(by_name.fillna("")) == [(1, "a", ""), (2, "b", ""), (3, "c", "NO")]
+    twice = a.unionAll(a)
+    assert rows(a.intersect(b)) == [(2, "b")] and rows(twice.intersectAll(a)) == [(1, "a"), (2, "b")]
+    assert rows(a.subtract(b)) == [(1, "a")] and rows(twice.exceptAll(a)) == [(1, "a"), (2, "b")]
 
 
 def test_pivot_ignores_null_category_and_fills(spark):
