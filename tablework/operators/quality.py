@@ -254,13 +254,14 @@ DATE_FORMATS = [
 
 def detect_types(df: DataFrame, columns: Sequence[str] | None = None,
                  threshold: float = 0.8) -> DataFrame:
-    """Dominant type of text columns from one aggregate over all rows.
-
-    Per column, counts of non-blank values that read as boolean, integer,
-    float and each date layout. The dominant type is the first of
-    boolean, integer, float (integers count as floats), date, timestamp
-    whose share of non-blank values reaches ``threshold``; else string.
-    A layout that also parses to a real date counts; the best layout is reported.
+    """Dominant type and date layout of text columns from one aggregate over all rows.
+
+    Each non-blank value falls in the first class it fits: boolean (true, false,
+    yes, no, 1, 0), integer, float (a number with a point or exponent), else
+    string. A date layout wins when at least ``threshold`` of the non-blank values
+    match it and parse to a real date (all rows are counted, so the answer does
+    not depend on which rows come first). Otherwise the most common class wins,
+    integers and floats counting together as float when both occur.
     """
     cols = list(columns or [f.name for f in df.schema.fields
                             if f.dataType.simpleString() == "string"])
@@ -268,36 +269,37 @@ def detect_types(df: DataFrame, columns: Sequence[str] | None = None,
     for i, c in enumerate(cols):
         v = F.trim(F.col(c))
         present = v.isNotNull() & (v != "")
-        aggs += [F.count_if(present).alias(f"n{i}"),
-                 F.count_if(present & F.lower(v).isin("true", "false", "yes", "no")).alias(f"b{i}"),
-                 F.count_if(present & v.rlike(r"^[+-]?\d+$")).alias(f"i{i}"),
-                 F.count_if(present & v.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")).alias(f"d{i}")]
+        is_bool = F.lower(v).isin("true", "false", "yes", "no", "1", "0")
+        is_int = ~is_bool & v.rlike(r"^[+-]?\d+$")
+        is_float = ~is_bool & ~is_int & v.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$") & \
+            (v.contains(".") | F.lower(v).contains("e"))
+        aggs += [F.count_if(present).alias(f"n{i}"), F.count_if(present & is_bool).alias(f"b{i}"),
+                 F.count_if(present & is_int).alias(f"i{i}"), F.count_if(present & is_float).alias(f"d{i}")]
         for j, (_, rx, pat) in enumerate(DATE_FORMATS):
             parsed = (F.try_to_timestamp(v, F.lit(pat)) if pat else v.try_cast("timestamp"))
             aggs.append(F.count_if(present & v.rlike(rx) & parsed.isNotNull()).alias(f"t{i}_{j}"))
     one = df.agg(*aggs)
     rows = []
     for i, c in enumerate(cols):
-        n = F.col(f"n{i}")
+        n, b, it, fl = (F.col(f"{x}{i}") for x in ("n", "b", "i", "d"))
         fmt_counts = [F.struct(F.col(f"t{i}_{j}").alias("k"), F.lit(-j).alias("o"),
                                F.lit(lbl).alias("fmt"))
                       for j, (lbl, _, _) in enumerate(DATE_FORMATS)]
         best = F.array_max(F.array(*fmt_counts))
-
-        def share(x: Column, n: Column = n) -> Column:
-            return F.try_divide(x, n)
-
+        numeric = F.when((it > 0) & (fl > 0), it + fl).otherwise(F.greatest(it, fl))
+        numeric_name = F.when((it > 0) & (fl > 0), "float").when(it >= fl, "integer").otherwise("float")
+        strings = n - b - it - fl
+        dated = F.try_divide(best["k"], n) >= threshold
         dominant = (F.when(n == 0, "string")
-                    .when(share(F.col(f"b{i}")) >= threshold, "boolean")
-                    .when(share(F.col(f"i{i}")) >= threshold, "integer")
-                    .when(share(F.col(f"d{i}")) >= threshold, "float")
-                    .when(share(best["k"]) >= threshold,
-                          F.when(best["fmt"].contains("HH"), "timestamp").otherwise("date"))
+                    .when(dated, F.when(best["fmt"].contains("HH"), "timestamp").otherwise("date"))
+                    .when((b >= numeric) & (b >= strings), "boolean")
+                    .when(numeric >= strings, numeric_name)
                     .otherwise("string"))
+        winner = (F.when(n == 0, F.lit(0)).when(dated, best["k"])
+                  .otherwise(F.greatest(b, numeric, strings)))
         rows.append(F.struct(
             F.lit(c).alias("column_name"), n.cast("long").alias("non_blank"),
             dominant.alias("detected_type"),
             F.when(best["k"] > 0, best["fmt"]).alias("date_format"),
-            F.round(share(F.greatest(F.col(f"b{i}"), F.col(f"d{i}"), best["k"])), 4)
-            .alias("confidence")))
+            F.round(F.try_divide(winner, n), 4).alias("confidence")))
     return one.select(F.inline(F.array(*rows)))

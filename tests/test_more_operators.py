@@ -74,3 +74,16 @@ def test_column_name_classes_and_lookup_row(spark):
     assert cap["firstRow"] == {"id": 2, "v": "a"} and cap["count"] == 2 and not cap["isEmpty"]
     with pytest.raises(LookupError):
         lookup_row(df, "id > 9", fail_on_empty=True)
+
+
+def test_detect_types_classes(spark):
+    from tablework.operators.quality import detect_types
+
+    # made-up text columns for the test
+    data = [("1", "1.5", "2024-01-02", "yes", "a"), ("2", "2", "2024-01-03", "0", "b"),
+            ("3", "2e3", "2024-02-30", "no", "c"), ("4", "n/a", "2024-01-05", "TRUE", "1"),
+            ("5", "3.25", "2024-01-06", "1", "d")]
+    df = spark.createDataFrame(data, "a string, b string, c string, d string, e string")
+    got = {r.column_name: (r.detected_type, r.date_format) for r in detect_types(df).collect()}
+    assert got["a"][0] == "integer" and got["b"][0] == "float" and got["d"][0] == "boolean"
+    assert got["c"] == ("date", "YYYY-MM-DD") and got["e"][0] == "string"
