@@ -84,7 +84,7 @@ def source_targets(sources: DataFrame, weights: list[float], max_repeat: int) ->
 
 
 def mix_sources(docs: DataFrame, weights: list[float] = (1, 2, 3), max_repeat: int = 3,
-                block_words: int = 16, shard_docs: int = 200_000, seed: int = 17,
+                block_words: int = 16, shard_docs: int = 5_000, seed: int = 17,
                 id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source") -> DataFrame:
     """Decide how many words of every document enter a mix with the given source weights.
