@@ -67,7 +67,7 @@ def top_by_blocks(vectors: DataFrame, is_query: Column, k: int, block_rows: int,
                         [pa.array(ids[row]), pa.array(found), pa.array(value)],
                         names=["query_id", "vec_id", "score"])
 
-    found = (rows.repartition(blocks, "block").sortWithinPartitions("block", "asks", F.size("vector"))
+    found = (rows.repartitionById(blocks, "block").sortWithinPartitions("block", "asks", F.size("vector"))
              .mapInArrow(run, f"query_id long, vec_id long, score {score}"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
