@@ -199,11 +199,13 @@ def active_counts(points: DataFrame, point_col: str, ranges: DataFrame, start_co
     points before ends at equal times). Running sums are computed per
     (group, time chunk) and carried across chunks through one row per
     (group, chunk), so no point-range pairs are produced and a busy group or
-    hour is split by chunk. Every point row is returned once with the count.
+    hour is split by chunk. Every point row is returned once with the count. Ranges that
+    end before they start contain nothing.
     """
     from tablework.functions.columns import epoch_ntz
 
     g = list(group_cols)
+    ranges = ranges.where(F.col(start_col) <= F.col(end_col))
     row = F.struct(*[F.col(c).alias(c) for c in points.columns])
     row_type = points.select(row.alias("r")).schema["r"].dataType
     ev_pts = points.select(*g, F.col(point_col).alias("_t"), F.lit(1).alias("_kind"),

@@ -78,12 +78,9 @@ def melt_repeating(df: DataFrame, ids: Sequence[str], members: Column,
         .withColumn("_f", F.regexp_extract("_k", pattern, 2)).filter(F.col("_n") != "")
     aggs = [F.max(F.when(F.col("_f") == f, F.col("_v"))).try_cast(t).alias(f)
             for f, t in fields.items()]
-    out = ex.groupBy(*ids, F.col("_n").cast("int").alias(index_col)).agg(*aggs)
-    present = None
-    for f in fields:
-        x = F.col(f).isNotNull()
-        present = x if present is None else present | x
-    return out.filter(present) if present is not None else out
+    if fields:  # a member counts as present by its text, even if that does not cast
+        ex = ex.filter(F.col("_f").isin(list(fields)) & F.col("_v").isNotNull())
+    return ex.groupBy(*ids, F.col("_n").cast("int").alias(index_col)).agg(*aggs)
 
 
 def json_top_level_keys(df: DataFrame, json_col: str, group_col: str,

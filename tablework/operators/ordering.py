@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,24 +12,25 @@ OrderSpec = str | Column | tuple[str, str]
 
 
 def order_column(spec: OrderSpec, reverse: bool = False) -> Column:
-    """``"col"``, ``"col DESC"``, ``("col", "desc")`` or a Column -> sort Column.
+    """``"col"``, ``"col DESC NULLS FIRST"``, ``("col", "desc")`` or a Column -> sort Column.
 
-    Nulls sort last in both directions. ``reverse`` flips the direction (used
-    by keep_last de-duplication).
+    Nulls sort last in both directions unless the rule says ``NULLS FIRST``. ``reverse``
+    flips the direction (used by keep_last de-duplication); a plain Column sorts
+    ascending, and one that already carries a direction cannot be reversed.
     """
     if isinstance(spec, Column):
-        return spec
-    if isinstance(spec, tuple):
-        name, direction = spec
-    else:
-        parts = spec.strip().split()
-        name = parts[0]
-        direction = parts[1] if len(parts) > 1 else "asc"
-    desc = direction.lower().startswith("desc")
-    if reverse:
-        desc = not desc
-    c = F.col(name)
-    return c.desc_nulls_last() if desc else c.asc_nulls_last()
+        if not reverse:
+            return spec
+        if re.search(r" (ASC|DESC) NULLS (FIRST|LAST)", str(spec)):
+            raise ValueError("pass the column and its direction as a tuple to reverse them")
+        return spec.desc_nulls_last()
+    name, *words = spec if isinstance(spec, tuple) else spec.split()
+    rule = " ".join(words).lower()
+    if not re.fullmatch(r"(asc|desc)?(ending)? ?(nulls (first|last))?", rule):
+        raise ValueError(f"unknown sort rule: {spec}")
+    kind = "desc" if rule.startswith("desc") != reverse else "asc"
+    place = "first" if rule.endswith("first") else "last"
+    return getattr(F.col(name), f"{kind}_nulls_{place}")()
 
 
 def sort(df: DataFrame, rules: Sequence[OrderSpec]) -> DataFrame:

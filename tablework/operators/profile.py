@@ -62,25 +62,58 @@ def _value_stats(df: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
         .alias("top"))
 
 
+def _medians(freq: DataFrame, columns: Sequence[str], bins: int = 500) -> dict[str, float]:
+    """Exact interpolated median per column from (column_name, okey, n).
+
+    The one or two middle ranks of every column are found together: a histogram of the
+    range that holds a rank shows which bin it lies in, and that bin is the next range.
+    Only histograms reach the driver, however many distinct values there are.
+    """
+    state = freq.groupBy("column_name").agg(F.sum("n"), F.min("okey"), F.max("okey")).collect()
+    found: dict[str, list[float]] = {}
+    open_ = [(name, low, high, rank) for name, n, low, high in state if name in columns
+             for rank in ((n + 1) // 2, n // 2 + 1)]
+    while open_:
+        for name, low, _, _ in [t for t in open_ if not t[1] < t[2]]:
+            found.setdefault(name, []).append(low)
+        open_ = [t for t in open_ if t[1] < t[2]]
+        if not open_:
+            break
+        spots = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(name).alias("name"), F.lit(low).alias("low"),
+                                   F.lit(high).alias("high"))
+                          for i, (name, low, high, _) in enumerate(open_)])
+        near = freq.select("column_name", "okey", "n", F.inline(spots)).where(
+            "column_name = name and okey between low and high")
+        place = F.floor((F.col("okey") / 2 - F.col("low") / 2)
+                        / (F.col("high") / 2 - F.col("low") / 2) * bins)
+        seen: dict[int, list] = {}
+        for i, *row in sorted(near.groupBy("i", place.alias("bin")).agg(
+                F.sum("n"), F.min("okey"), F.max("okey")).collect()):
+            seen.setdefault(i, []).append(row)
+        following = []
+        for i, (name, _, _, rank) in enumerate(open_):
+            for _, n, low, high in seen[i]:
+                if rank <= n:
+                    following.append((name, low, high, rank))
+                    break
+                rank -= n
+        open_ = following
+    return {name: sum(values) / len(values) for name, values in found.items()}
+
+
 def profile(df: DataFrame, include: Sequence[str] | None = None,
-            exclude: Sequence[str] = (), exact_median_max_distinct: int = 5_000_000,
-            approx_accuracy: int = 1_000_000) -> DataFrame:
+            exclude: Sequence[str] = ()) -> DataFrame:
     """One row per column: type, counts, null and distinct shares, min/max in the
     column's own order, top value (ties to the smallest) and its count, mean /
     median / population stddev for numbers, average and max length for text.
-
-    The exact median keeps a value-count map of the column in one aggregate
-    buffer, so it is used while the column has at most
-    ``exact_median_max_distinct`` distinct values (known from the frequency
-    pass); above that the median is ``percentile_approx`` with fixed memory and
-    a rank error of at most 1 / ``approx_accuracy`` of the row count.
     """
     fields = [f for f in df.schema.fields
               if (include is None or f.name in include) and f.name not in exclude]
     vs = _value_stats(df, fields).cache()
     numeric = [f.name for f in fields if _is_numeric(f.dataType)]
-    distinct = {r["column_name"]: r["distinct_count"] for r in
-                vs.filter(F.col("column_name").isin(numeric)).select("column_name", "distinct_count").collect()}
+    counts = _frequencies(df.select(*numeric), [f for f in fields if f.name in numeric]).cache() \
+        if numeric else None
+    medians = _medians(counts, numeric) if numeric else {}
     aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         c = F.col(f.name)
@@ -88,9 +121,7 @@ def profile(df: DataFrame, include: Sequence[str] | None = None,
                  F.max(c).alias(f"max{i}")]
         if _is_numeric(f.dataType):
             x = c.cast("double")
-            exact = distinct.get(f.name, 0) <= exact_median_max_distinct
-            med = F.median(x) if exact else F.percentile_approx(x, 0.5, approx_accuracy).cast("double")
-            aggs += [F.avg(x).alias(f"avg{i}"), med.alias(f"med{i}"), F.stddev_pop(x).alias(f"sd{i}")]
+            aggs += [F.avg(x).alias(f"avg{i}"), F.stddev_pop(x).alias(f"sd{i}")]
         if isinstance(f.dataType, T.StringType):
             aggs += [F.avg(F.char_length(c)).alias(f"al{i}"),
                      F.max(F.char_length(c)).alias(f"ml{i}")]
@@ -108,7 +139,7 @@ def profile(df: DataFrame, include: Sequence[str] | None = None,
             _as_text(F.col(f"min{i}"), f.dataType).alias("min_value"),
             _as_text(F.col(f"max{i}"), f.dataType).alias("max_value"),
             (F.col(f"avg{i}") if num else F.lit(None).cast("double")).alias("mean"),
-            (F.col(f"med{i}") if num else F.lit(None).cast("double")).alias("median"),
+            F.lit(medians.get(f.name)).cast("double").alias("median"),
             (F.col(f"sd{i}") if num else F.lit(None).cast("double")).alias("stddev"),
             (F.round(F.col(f"al{i}"), 2) if txt else F.lit(None).cast("double")).alias("avg_length"),
             (F.col(f"ml{i}").cast("long") if txt else F.lit(None).cast("long")).alias("max_length")))

@@ -182,18 +182,18 @@ def run_table_tests(df: DataFrame, tests: Sequence[Mapping[str, Any]],
 
 # -- cast audit and type detection -------------------------------------------------
 
-DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+DECIMAL_TEXT = r"^[+-]?\d+(\.\d+)?$"
 BOOLEAN_TEXTS = ["true", "false", "t", "f", "yes", "no", "y", "n", "1", "0"]
 
 
 def valid_iso_date(text: Column) -> Column:
     """First 10 characters a real calendar date YYYY-MM-DD, rest empty or starting with T/space."""
     head = F.substring(text, 1, 10)
-    rest = F.substring(text, 11, 1 << 20)
+    mark = F.substring(text, 11, 1)
     shape = head.rlike(r"^\d{4}-\d{2}-\d{2}$")
     real = F.try_to_date(head, "yyyy-MM-dd").isNotNull() & (
         F.date_format(F.try_to_date(head, "yyyy-MM-dd"), "yyyy-MM-dd") == head)
-    tail_ok = (rest == "") | rest.startswith("T") | rest.startswith(" ")
+    tail_ok = mark.isin("", "T", " ")
     return shape & real & tail_ok
 
 

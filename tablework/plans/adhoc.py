@@ -44,15 +44,18 @@ class ReadOnlyError(ValueError):
 
 
 _FORBIDDEN = re.compile(
-    r"\b(insert|update|delete|merge|drop|create|alter|truncate|replace|grant|revoke|"
+    r"\b(insert|update|delete|merge|drop|create|alter|truncate|replace(?!\s*\()|grant|revoke|"
     r"refresh|cache|uncache|add|set|reset|load|msck|analyze|use|call|export|import)\b", re.I)
 
 
 def check_read_only(sql: str) -> str:
     """Strip comments and string literals, then require one statement starting with
     SELECT or WITH and no data- or session-changing keyword."""
-    body = re.sub(r"--[^\n]*|/\*.*?\*/", " ", sql, flags=re.S).strip().rstrip(";").strip()
-    bare = re.sub(r"'(?:[^']|'')*'|\"(?:[^\"]|\"\")*\"|`[^`]*`", "''", body)
+    quoted = r"'(?:[^'\\]|\\.|'')*'|\"(?:[^\"\\]|\\.|\"\")*\"|`[^`]*`"
+    # one pass over both, so that a comment sign inside a literal stays text
+    body = re.sub(rf"({quoted})|--[^\n]*|/\*.*?\*/", lambda m: m[1] or " ", sql, flags=re.S)
+    body = body.strip().rstrip(";").strip()
+    bare = re.sub(quoted, "''", body, flags=re.S)
     if ";" in bare:
         raise ReadOnlyError("only one statement is allowed")
     first = bare.split(None, 1)[0].lower() if bare else ""

@@ -22,7 +22,7 @@ def parse_value(df: DataFrame, value_col: str = "value") -> DataFrame:
     raw = F.col(value_col)
     v = F.try_parse_json(raw)
     return df.withColumn("_v", v).withColumn(
-        "_is_object", v.isNotNull() & F.coalesce(F.ltrim(raw).startswith("{"), F.lit(False)))
+        "_is_object", _is_object(v))
 
 
 def decode_changes(df: DataFrame, value_col: str = "value") -> DataFrame:

@@ -199,7 +199,8 @@ class ManagedTable:
 
         base = self.version()
         if base == 0:
-            body = incoming if delete_when is None else incoming.filter(~delete_when)
+            body = incoming if delete_when is None else incoming.filter(
+                ~F.coalesce(delete_when, F.lit(False)))
             seg = self._write_segment(body)
             return self._publish([seg], body.schema, 0, {"op": "merge"})
         merged = merge_by_key(self.read(base), incoming, keys, delete_when)

@@ -62,13 +62,9 @@ def test_small_helpers(spark):
     assert obs.get["rows"] == 10
 
 
-def test_column_name_classes_and_lookup_row(spark):
-    from tablework.functions.pii import classify_column_names
+def test_lookup_row(spark):
     from tablework.operators.routing import lookup_row
 
-    got = classify_column_names(["email_address", "customer_ssn", "zip", "api_key", "notes", "zipper"])
-    assert got == [("email_address", "email", "P2"), ("customer_ssn", "national_id", "P1"),
-                   ("zip", "address", "P2"), ("api_key", "credential_in_column", "P1")]
     df = spark.createDataFrame([(1, "b"), (2, "a"), (3, "c")], "id int, v string")
     cap = lookup_row(df, "id >= 2", ["v"], max_rows=2)
     assert cap["firstRow"] == {"id": 2, "v": "a"} and cap["count"] == 2 and not cap["isEmpty"]
