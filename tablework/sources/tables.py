@@ -168,23 +168,30 @@ class ManagedTable:
         parts = "/".join(f"{k}={v}" for k, v in values.items())
         return f"{self.path}/{m['segments'][0]}/{parts}"
 
-    def append(self, df: DataFrame, policy: str = "add_columns") -> int:
+    def recorded(self, name: str) -> list:
+        """All entries that appends recorded under ``name`` in their ``info`` lists."""
+        return [x for v in range(1, self.version() + 1) for x in self.manifest(v).get(name, ())]
+
+    def append(self, df: DataFrame, policy: str = "add_columns", info: dict | None = None) -> int:
         """Add rows as a new segment after checking the schema policy.
 
         The policy is evaluated before any byte is written; a rejected append
-        leaves the table untouched.
+        leaves the table untouched. ``info`` (a batch id, the files read) is published
+        in the same step as the rows, so a job that stops in between can neither lose
+        nor repeat them.
         """
         from tablework.operators.schema import apply_policy
 
         base = self.version()
         if base == 0:
             seg = self._write_segment(df)
-            return self._publish([seg], df.schema, 0, {"op": "append"})
+            return self._publish([seg], df.schema, 0, {"op": "append", **(info or {})})
         stored = self.schema()
         new_schema, df = apply_policy(stored, df, policy)
         seg = self._write_segment(df)
         m = self.manifest(base)
-        return self._publish(m["segments"] + [seg], new_schema, base, {"op": "append"})
+        return self._publish(m["segments"] + [seg], new_schema, base,
+                             {"op": "append", **(info or {})})
 
     def merge(self, incoming: DataFrame, keys: Sequence[str],
               delete_when: Column | None = None) -> int:
