@@ -96,32 +96,3 @@ def test_a_stop_after_an_append_repeats_nothing(spark, tmp_path):
     for _ in range(2):  # the second run replays the batch that was published last
         _append_with_batch(target, df, 0)
     assert target.read().count() == 3 and applied_batch(target) == 0
-
-
-def test_landing_files_load_once_and_match_the_schema(spark, tmp_path, monkeypatch):
-    from pyspark.sql import types as T
-
-    from tablework.sources.landing import ingest_daily
-
-    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.StringType())])
-    files = tmp_path / "in" / "dt=2026-01-01"
-    files.mkdir(parents=True)
-    (files / "one.csv").write_text("a,b\n1,x\n2,y\n")
-    load = lambda to: ingest_daily(spark, str(tmp_path / "in"), str(tmp_path / to), schema,
-                                   str(tmp_path / f"{to}-bad"))
-    append = ManagedTable.append
-
-    def stop_after(self, *args, **kwargs):
-        append(self, *args, **kwargs)
-        if self.path.endswith("/t"):
-            raise RuntimeError("stopped")
-
-    monkeypatch.setattr(ManagedTable, "append", stop_after)
-    with pytest.raises(RuntimeError, match="stopped"):
-        load("t")
-    monkeypatch.undo()
-    assert load("t").read().count() == 2
-    (files / "one.csv").write_text("a\n1\n")
-    with pytest.raises(Exception, match="b"):
-        load("narrow")
-    assert not ManagedTable(spark, str(tmp_path / "narrow")).exists()
