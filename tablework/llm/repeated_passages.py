@@ -6,8 +6,9 @@ the one with the smallest hash. It is enough to sort the suffixes that start at
 anchors, about one in a hundred.
 
 1. Each anchor stands for a run of start positions. Anchors are range-partitioned by the
-   fingerprint of their leading bytes, with splitters that Spark samples, and sorted.
-2. Sorted neighbours are compared. If the whole region of an anchor occurs twice, all its
+   fingerprints of their leading bytes and region, with splitters that Spark samples, and
+   sorted. A passage with very many copies spreads over several partitions.
+2. Sorted neighbours are compared, also across the borders of partitions. If the whole region of an anchor occurs twice, all its
    starts are repeats. If only the leading bytes do, a repeat may begin or end there.
 3. Those few regions are fetched from the texts and their starts compared one by one.
 4. The spans found are cut out of each document.
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,6 +73,45 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
             window_hash(prefix, first, last + MATCH))
 
 
+def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare each anchor of a sorted partition with the ones before and after it.
+
+    Adds ``repeated`` (a neighbour has the same region), ``varied`` (a neighbour has the
+    same leading bytes but another region) and ``edge`` (first or last of the partition).
+    Keeps the rows for which any of them holds. Holds one batch and the row before it.
+    """
+    def flagged(rows: pa.Table, before: tuple[bool, bool] | None, last: bool) -> pa.Table:
+        lead, region = rows["lead"].to_numpy(), rows["region"].to_numpy()
+        near = lead[1:] == lead[:-1]
+        alike = near & (region[1:] == region[:-1])
+        marks = []
+        for i, pair in enumerate((alike, near & ~alike)):
+            first = before[i] if before else False
+            marks.append(np.concatenate(([first], pair)) | np.concatenate((pair, [False])))
+        edge = np.zeros(len(lead), bool)
+        edge[0] = before is None
+        edge[-1] |= last
+        for name, mark in zip(("repeated", "varied", "edge"), (*marks, edge), strict=True):
+            rows = rows.append_column(name, pa.array(mark))
+        return rows
+
+    held, before = None, None  # the last row seen, and how it compares with the one before
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = pa.Table.from_batches([batch])
+        rows = rows if held is None else pa.concat_tables([held, rows])
+        marked = flagged(rows, before, False)
+        if len(rows) > 1:
+            out = marked.slice(0, len(rows) - 1)
+            yield from out.filter(pc.or_(pc.or_(out["repeated"], out["varied"]), out["edge"])) \
+                .combine_chunks().to_batches()
+            before = marked["repeated"][-1].as_py(), marked["varied"][-1].as_py()
+        held = rows.slice(len(rows) - 1)
+    if held is not None:
+        yield from flagged(held, before, True).combine_chunks().to_batches()
+
+
 def start_hashes(regions: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(region, start in it, fingerprint) of every match-long string in the regions."""
     found = []
@@ -117,19 +158,24 @@ def find_repeats(docs: DataFrame, group_regions: int = GROUP_REGIONS) -> DataFra
 
     spot = "doc_id long, print long, first int, last int"
     found = staged(docs.mapInArrow(scan, f"{spot}, lead long, region long"), "anchors")
-    alike = Window.partitionBy("lead")
-    ordered = alike.orderBy("region")
-    before, after = F.lag("region").over(ordered), F.lead("region").over(ordered)
+    flags = "repeated boolean, varied boolean, edge boolean"
     compared = staged(
-        found.repartitionByRange("lead").select(
-            "*", F.coalesce(F.col("region") == before, F.lit(False)).alias("as_before"),
-            F.coalesce(F.col("region") == after, F.lit(False)).alias("as_after"),
-            (F.min("region").over(alike) != F.max("region").over(alike)).alias("varied"))
-        .where("as_before or as_after or varied"), "repeated-anchors")
-    whole = compared.where("as_before or as_after").select(
+        found.repartitionByRange("lead", "region", "doc_id", "first")
+        .sortWithinPartitions("lead", "region")
+        .mapInArrow(compare_neighbours, f"{spot}, lead long, region long, {flags}"),
+        "repeated-anchors")
+    # two rows per partition: the neighbours across the borders of the sorted partitions
+    across = Window.orderBy("lead", "region")
+    beside = lambda test: test(F.lag) | test(F.lead)
+    same = lambda c, to: F.coalesce(F.col(c) == to(c).over(across), F.lit(False))
+    edges = compared.where("edge").withColumns({
+        "repeated": F.col("repeated") | beside(lambda to: same("lead", to) & same("region", to)),
+        "varied": F.col("varied") | beside(lambda to: same("lead", to) & ~same("region", to))})
+    compared = compared.where("not edge").union(edges)
+    whole = compared.where("repeated").select(
         "doc_id", "print", F.col("first").alias("low"), (F.col("last") + MATCH).alias("high"))
 
-    open_regions = compared.where("varied and not as_before")  # one row per different region
+    open_regions = compared.where("varied")  # one or two rows per different region
     width = open_regions.groupBy("lead").agg((F.count("*") > group_regions).alias("large"))
     begin, length = F.col("first") + 1, F.col("last") - F.col("first") + MATCH
     fetched = staged(

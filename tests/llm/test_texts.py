@@ -195,7 +195,11 @@ def test_repeats_equal_brute_force(docs, large):
         kept = bytes(np.frombuffer(t, np.uint8)[~gone[:-1]])
         runs = int((gone[:-1] & ~np.concatenate(([False], gone[:-2]))).sum()) if t else 0
         want[len(t), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest()] += 1
+    # keep all partitions, so that copies of one passage lie on both sides of their borders
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    docs.sparkSession.conf.set(coalesce, "false")
     got = repeated_passages.remove_repeats(docs, group_regions=large).collect()
+    docs.sparkSession.conf.unset(coalesce)
     assert Counter((r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got) == want
 
 
