@@ -38,7 +38,14 @@ def join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inn
     for k in keys:
         c = F.col(f"_l.{k}") == F.col(f"_r.{k}")
         cond = c if cond is None else cond & c
-    j = l.join(r, cond, how)
+    if how == "full_outer":
+        # Spark splits a hot key of the left side in a left join, but not in a full one;
+        # so the right rows without a partner are added on their own
+        seen = left.select(*keys).distinct().alias("_l")
+        alone = l.where(F.lit(False)).join(r.join(seen, cond, "left_anti"), F.lit(True), "right")
+        parts = [l.join(r, cond, "left"), alone]
+    else:
+        parts = [l.join(r, cond, how)]
     out: list[Column] = []
     taken = {c.lower() for c in left.columns}
     for c in left.columns:
@@ -52,7 +59,8 @@ def join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inn
         name = c if c.lower() not in taken else _suffixed(c, taken, suffix)
         taken.add(name.lower())
         out.append(F.col(f"_r.{c}").alias(name))
-    return j.select(*out)
+    joined = [p.select(*out) for p in parts]
+    return joined[0].union(joined[1]) if len(joined) > 1 else joined[0]
 
 
 def _key_cond(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:

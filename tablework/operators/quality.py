@@ -142,38 +142,42 @@ def run_table_tests(df: DataFrame, tests: Sequence[Mapping[str, Any]],
             row_aggs.append(F.count_if(c.isNotNull() & ~c.isin(list(t["values"]))).alias(f"v{i}"))
         elif kind == "freshness":
             row_aggs.append(F.max(t["column"]).alias(f"m{i}"))
-    base = df.agg(*row_aggs)
-    parts = []
+
+    def result(t: Mapping[str, Any], violations: Column) -> list[Column]:
+        return [F.lit(t["id"]).alias("test_id"), F.lit(t["type"]).alias("test_type"),
+                F.lit(t.get("severity", "fail")).alias("severity"),
+                violations.cast("long").alias("violations")]
+
+    one_pass, parts = [], []
     for i, t in enumerate(tests):
         kind = t["type"]
         if kind in ("not_null", "accepted_values"):
-            v = base.select(F.col(f"v{i}").cast("long").alias("violations"))
+            one_pass.append(result(t, F.col(f"v{i}")))
         elif kind == "freshness":
             now = F.lit(t["now"]).cast("timestamp_ntz")
-            age = F.greatest(F.timestamp_diff("MINUTE", F.col(f"m{i}"), now), F.lit(0))
-            v = base.select(F.when(age > t["max_age_minutes"], 1).otherwise(0)
-                            .cast("long").alias("violations"))
+            age = F.timestamp_diff("MINUTE", F.col(f"m{i}"), now)
+            one_pass.append(result(t, F.when(age > max(t["max_age_minutes"], 0), 1).otherwise(0)))
         elif kind == "row_count_anomaly":
+            low, high = t.get("min"), t.get("max")
             bad = F.lit(0)
-            if t.get("min") is not None:
-                bad = bad + F.when(F.col("_rows") < t["min"], 1).otherwise(0)
-            if t.get("max") is not None:
-                bad = bad + F.when(F.col("_rows") > t["max"], 1).otherwise(0)
-            v = base.select(bad.cast("long").alias("violations"))
+            if low is not None:
+                bad = bad + F.when(F.col("_rows") < low, 1).otherwise(0)
+            if high is not None:
+                bad = bad + F.when(F.col("_rows") > high, 1).otherwise(0)
+            one_pass.append(result(t, bad))
         elif kind == "unique":
-            v = (df.groupBy(*t["columns"]).count().filter("count > 1")
-                 .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("violations")))
+            repeats = df.groupBy(*t["columns"]).count().filter("count > 1")
+            parts.append(repeats.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("n"))
+                         .select(result(t, F.col("n"))))
         elif kind == "relationships":
-            target = (refs or {})[t["to"]]
-            col, to_col = t["column"], t["to_column"]
-            keys = target.select(F.col(to_col).alias("_k")).filter(F.col("_k").isNotNull())
-            v = (df.filter(F.col(col).isNotNull())
-                 .join(keys, F.col(col) == F.col("_k"), "left_anti")
-                 .agg(F.count(F.lit(1)).cast("long").alias("violations")))
+            col = t["column"]
+            keys = (refs or {})[t["to"]].select(F.col(t["to_column"]).alias("_k")).distinct()
+            lost = df.filter(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("_k"), "left_anti")
+            parts.append(lost.agg(F.count(F.lit(1)).alias("n")).select(result(t, F.col("n"))))
         else:
             raise ValueError(f"unknown table test {kind!r}")
-        parts.append(v.select(F.lit(t["id"]).alias("test_id"), F.lit(kind).alias("test_type"),
-                              F.lit(t.get("severity", "fail")).alias("severity"), "violations"))
+    if one_pass:
+        parts.append(df.agg(*row_aggs).select(F.inline(F.array(*(F.struct(*r) for r in one_pass)))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

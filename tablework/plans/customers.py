@@ -184,28 +184,22 @@ C360_COLUMNS = ["scd_id", "customer_id", "name", "email", "value_tier", "order_c
 
 
 def customer_360_scd2(spark: SparkSession, data_dir: str, run_time: str = RUN_TIME) -> DataFrame:
-    """Load customer 360 rows as type-2 history (tracked: name, email, value_tier).
-
-    The load runs twice, the second time an hour later: with equal tracked
-    values the rerun adds no versions, which the returned table shows.
-    """
+    """Load customer 360 rows as type-2 history (tracked: name, email, value_tier)."""
     enriched = customer_360(spark, data_dir)
     store = ManagedTable(spark, work_dir(spark, "customer_360_history"))
-    empty = spark.createDataFrame([], enriched.select(
-        F.lit("").alias("scd_id"), *enriched.columns, F.lit(None).cast("timestamp_ntz").alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"), F.lit(True).alias("is_current")).schema)
-    store.replace(empty.select(*C360_COLUMNS))
-    tracked, passthrough = ["name", "email", "value_tier"], ["order_count", "revenue", "last_order_at"]
-    for when in (run_time, _plus_hour(run_time)):
-        new = history.scd2(store.read(), enriched, "customer_id", tracked, passthrough, when)
-        store.replace(new.select(*C360_COLUMNS))
+    load_customer_360(store, enriched, run_time)
     return store.read()
 
 
-def _plus_hour(ts: str) -> str:
-    import datetime as dt
-
-    return (dt.datetime.fromisoformat(ts) + dt.timedelta(hours=1)).isoformat(sep=" ")
+def load_customer_360(store: ManagedTable, enriched: DataFrame, run_time: str) -> None:
+    """One load; customers whose tracked values stay the same get no new version."""
+    empty = enriched.sparkSession.createDataFrame([], enriched.select(
+        F.lit("").alias("scd_id"), *enriched.columns, F.lit(None).cast("timestamp_ntz").alias("valid_from"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_to"), F.lit(True).alias("is_current")).schema)
+    stored = store.read() if store.exists() else empty.select(*C360_COLUMNS)
+    tracked, passthrough = ["name", "email", "value_tier"], ["order_count", "revenue", "last_order_at"]
+    new = history.scd2(stored, enriched, "customer_id", tracked, passthrough, run_time)
+    store.replace(new.select(*C360_COLUMNS))
 
 
 CUSTOMER_360_SQL = f"""

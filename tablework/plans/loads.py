@@ -106,8 +106,7 @@ def partitioned_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     touched = (raw.filter(F.col("ingested_at") >= _cut())
                .select(F.to_date("created_at").alias("dt")).distinct())
     fix = with_dt(ordering.latest(raw, ["order_id"], "updated_at")).join(touched, "dt", "left_semi")
-    for _ in range(2):
-        files.write_partitioned(fix, path, ["dt"], mode="overwrite_partitions")
+    files.write_partitioned(fix, path, ["dt"], mode="overwrite_partitions")
     return spark.read.parquet(path).select(*ORDER_COLUMNS, "dt")
 
 
@@ -126,24 +125,28 @@ WHERE CAST(created_at AS DATE) IN (SELECT dt FROM touched)"""
 
 def daily_feed_metrics(raw: DataFrame, windows: DataFrame) -> DataFrame:
     """Four day-window counts from one scan: each row contributes a created, a landed
-    and an updated event, tagged with the day it falls in."""
+    and an updated event, tagged with the day it falls in. Events are first reduced to
+    distinct (day, order, version), then counted per day."""
     late = (F.col("ingested_at") - F.col("updated_at")) > F.expr("INTERVAL 1 DAY")
-    def event(kind, ts, ver, is_late):
-        return F.struct(F.lit(kind).alias("kind"), F.to_date(ts).alias("day"),
-                        F.col("order_id").alias("oid"), ver.alias("ver"), is_late.alias("late"))
-
-    no_ver = F.lit(None).cast("timestamp_ntz")
-    ev = raw.select(F.inline(F.array(
-        event("c", "created_at", no_ver, F.lit(False)),
-        event("i", "ingested_at", no_ver, late),
-        event("u", "updated_at", F.col("updated_at"), F.lit(False)))))
+    no_order, no_version = F.lit(None).cast("long"), F.lit(None).cast("timestamp_ntz")
+
+    def event(kind, ts, order, version, is_late):
+        return F.struct(F.lit(kind).alias("kind"), F.to_date(ts).alias("day"), order.alias("order_id"),
+                        version.alias("version"), is_late.alias("late"))
+
+    events = raw.select(F.inline(F.array(
+        event("created", "created_at", F.col("order_id"), no_version, F.lit(False)),
+        event("landed", "ingested_at", no_order, no_version, F.coalesce(late, F.lit(False))),
+        event("updated", "updated_at", F.col("order_id"), F.col("updated_at"), F.lit(False)))))
     days = windows.select(F.to_date("window_start").alias("day"))
-    per_day = ev.join(days, "day", "left_semi") \
-        .groupBy("day").agg(
-            F.count_distinct(F.when(F.col("kind") == "c", F.col("oid"))).alias("orders_created"),
-            F.count_if(F.col("kind") == "i").alias("rows_landed"),
-            F.count_if((F.col("kind") == "i") & F.col("late")).alias("late_rows"),
-            F.count_distinct(F.when(F.col("kind") == "u", F.struct("oid", "ver"))).alias("versions_changed"))
+    distinct = (events.join(days, "day", "left_semi").groupBy("kind", "day", "order_id", "version")
+                .agg(F.count(F.lit(1)).alias("rows"), F.count_if("late").alias("late")))
+    landed = F.col("kind") == "landed"
+    per_day = distinct.groupBy("day").agg(
+        F.count_if((F.col("kind") == "created") & F.col("order_id").isNotNull()).alias("orders_created"),
+        F.sum(F.when(landed, F.col("rows"))).alias("rows_landed"),
+        F.sum(F.when(landed, F.col("late"))).alias("late_rows"),
+        F.count_if(F.col("kind") == "updated").alias("versions_changed"))
     out = windows.join(per_day, F.to_date(windows["window_start"]) == per_day["day"], "left")
     return out.select("window_start", "window_end",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
@@ -151,7 +154,7 @@ def daily_feed_metrics(raw: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def backfill_daily(spark: SparkSession, data_dir: str, start: str = "2026-01-01",
-                   end: str = "2026-07-31", chunk_days: int = 92) -> DataFrame:
+                   end: str = "2026-07-31", chunk_days: int = 366) -> DataFrame:
     """Recompute daily feed metrics for [start, end], a chunk of windows per job.
 
     Each chunk overwrites only its own day partitions and then records its
@@ -208,14 +211,12 @@ SYNC_WORKFLOW, SYNC_STEP = "wf-000000", "stp-src_orders"
 
 def incremental_sync(spark: SparkSession, data_dir: str, lookback_seconds: float = 0) -> DataFrame:
     """Copy orders changed after the saved cursor into a table by upsert on order_id,
-    then advance the cursor. A second run with the saved cursor reads nothing new."""
+    then advance the cursor."""
     root = work_dir(spark, "orders_sync")
     cursors = incremental.CursorStore(spark, f"{root}/_cursors")
     cursors.seed(table(spark, data_dir, "sync_cursors"))
     target = ManagedTable(spark, f"{root}/orders")
-    for _ in range(2):
-        sync_once(spark, table(spark, data_dir, "shop_orders"), target, cursors,
-                  lookback_seconds)
+    sync_once(spark, table(spark, data_dir, "shop_orders"), target, cursors, lookback_seconds)
     return target.read()
 
 

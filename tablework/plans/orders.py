@@ -308,7 +308,7 @@ FROM latest l FULL OUTER JOIN c ON l.customer_id = c.customer_id"""
 def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current customers with no order in the feed (anti join on the normalised key)."""
     keys = (table(spark, data_dir, "shop_orders").select(upper_key("customer_id").alias("k"))
-            .filter(F.col("k").isNotNull()))
+            .filter(F.col("k").isNotNull()).distinct())
     cur = current_customers(spark, data_dir)
     return (cur.join(keys, cur["customer_id"] == keys["k"], "left_anti")
             .select("scd_id", "customer_id", "name", "tier", "valid_from"))

@@ -77,3 +77,12 @@ def test_scd2_edge_rows(spark):
     assert out[("B", True)]["tier"] == "gold"
     assert ("C", True) in out and ("D", True) in out
     assert len(out) == 5
+
+
+def test_repeated_customer_360_load_adds_no_version(spark, odd_dir):
+    store = ManagedTable(spark, work_dir(spark, "customer_360_law"))
+    enriched = c.customer_360(spark, odd_dir)
+    c.load_customer_360(store, enriched, "2026-07-01 00:00:00")
+    once = store.read()
+    c.load_customer_360(store, enriched, "2026-07-01 01:00:00")
+    assert store.read().exceptAll(once).isEmpty() and once.exceptAll(store.read()).isEmpty()

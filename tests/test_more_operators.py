@@ -83,3 +83,50 @@ def test_detect_types_classes(spark):
     got = {r.column_name: (r.detected_type, r.date_format) for r in detect_types(df).collect()}
     assert got["a"][0] == "integer" and got["b"][0] == "float" and got["d"][0] == "boolean"
     assert got["c"] == ("date", "YYYY-MM-DD") and got["e"][0] == "string"
+
+
+def test_similarity_blocks_bound_both_sides(spark):
+    import numpy as np
+
+    from tablework.operators.vectors import blocked_top_k
+
+    rng = np.random.default_rng(3)
+    vecs = rng.integers(-2, 3, (300, 4)).astype(float)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vecs)], "id long, vec array<double>")
+    got = blocked_top_k(df.where("id < 200"), df, 5, chunk_rows=60).collect()
+    norms = np.linalg.norm(vecs, axis=1)
+    want = set()
+    for i in range(200):
+        size = norms[i] * norms
+        score = np.divide(vecs @ vecs[i], size, out=np.zeros(300), where=size > 0)
+        score[i] = -np.inf
+        best = np.lexsort((np.arange(300), -np.round(score, 12)))[:5]
+        want |= {(i, rank, int(j)) for rank, j in enumerate(best, 1)}
+    assert {(r.query_id, r["rank"], r.neighbor_id) for r in got} == want and len(got) == 1000
+
+
+def test_row_level_table_tests_share_one_scan(spark, odd_dir):
+    from tablework.operators.quality import run_table_tests
+    from tablework.plans.common import table
+
+    tests = [{"id": "a", "type": "not_null", "columns": ["order_id", "price"]},
+             {"id": "b", "type": "accepted_values", "column": "currency", "values": ["USD"]},
+             {"id": "c", "type": "freshness", "column": "ingested_at", "max_age_minutes": 5,
+              "now": "2030-01-01 00:00:00"},
+             {"id": "d", "type": "row_count_anomaly", "min": 1, "max": 2}]
+    orders = table(spark, odd_dir, "shop_orders")
+    out = run_table_tests(orders, tests)
+    assert out._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    found = {r.test_id: r.violations for r in out.collect()}
+    assert found == {"a": orders.where("order_id IS NULL OR price IS NULL").count(),
+                     "b": orders.where("currency <> 'USD'").count(), "c": 1, "d": 1}
+
+
+def test_full_join_keeps_unmatched_and_null_keys_of_both_sides(spark):
+    from tablework.operators.joins import join
+
+    left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k int, v string")
+    right = spark.createDataFrame([(1, "x"), (3, "y"), (None, "z")], "k int, v string")
+    got = {tuple(r) for r in join(left, right, ["k"], "full").collect()}
+    assert got == {(1, "a", "x"), (1, "b", "x"), (2, "c", None), (None, "d", None),
+                   (3, None, "y"), (None, None, "z")}
