@@ -90,9 +90,43 @@ def test_read_only_sql_keeps_literals(spark):
 
 
 def test_a_stop_after_an_append_repeats_nothing(spark, tmp_path):
-    from tablework.streaming.jobs import _append_with_batch, applied_batch
+    from tablework.streaming.jobs import append_batch, applied_batch
 
     df, target = spark.range(3), ManagedTable(spark, str(tmp_path / "t"))
     for _ in range(2):  # the second run replays the batch that was published last
-        _append_with_batch(target, df, 0)
+        append_batch(target, df, 0)
     assert target.read().count() == 3 and applied_batch(target) == 0
+
+
+def test_landing_files_load_once_and_match_the_schema(spark, tmp_path, monkeypatch):
+    from pyspark.sql import types as T
+
+    from tablework.sources.landing import ingest_daily
+
+    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.StringType())])
+    folder = tmp_path / "in" / "dt=2026-01-01"
+    folder.mkdir(parents=True)
+    (folder / "one.csv").write_text("a,b\n1,x\n2,y\nbroken,z\n")  # a made-up malformed line
+
+    def load(to):
+        return ingest_daily(spark, str(tmp_path / "in"), str(tmp_path / to), schema,
+                            str(tmp_path / f"{to}-bad"))
+
+    append = ManagedTable.append
+    for published in (False, True):  # a stop just before, then just after the rows are there
+        def stop(self, *args, **kwargs):
+            if published:
+                append(self, *args, **kwargs)
+            raise RuntimeError("stopped")
+
+        monkeypatch.setattr(ManagedTable, "append", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            load("t")
+        monkeypatch.undo()
+    for _ in range(2):
+        assert load("t").read().count() == 2
+    assert ManagedTable(spark, str(tmp_path / "t-bad")).read().count() == 1
+    (folder / "one.csv").write_text("a\n1\n")
+    with pytest.raises(Exception, match="column b dropped"):
+        load("narrow")
+    assert not ManagedTable(spark, str(tmp_path / "narrow")).exists()
