@@ -1,9 +1,9 @@
 """Document quality by importance resampling over hashed n-grams.
 
 Two generative models count hashed n-grams: one over labelled documents of the wanted
-kind, one over the whole corpus. The ratio of the two gives every document an importance
-weight, and documents are drawn without replacement in proportion to it: a Gumbel draw is
-added to each log weight and the k largest sums stay.
+kind, one over the whole corpus. The mean ratio of the two over a document's n-grams gives
+its importance weight, whatever its length, and documents are drawn without replacement in
+proportion to it: a Gumbel draw is added to each log weight and the k largest sums stay.
 """
 
 from __future__ import annotations
@@ -39,15 +39,24 @@ def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
             np.concatenate([gram, np.full(len(again), REPEAT)]))
 
 
-def log_ratios(wanted: np.ndarray, corpus: np.ndarray, prior: float = 3.0,
-               margin: float = 2.0) -> np.ndarray:
-    """Log of each feature's probability in wanted text over that in the corpus.
+def log_weights(text: np.ndarray, feature: np.ndarray, teaches: np.ndarray, wanted: np.ndarray,
+                corpus: np.ndarray, prior: float = 3.0, margin: float = 2.0) -> np.ndarray:
+    """Log importance weight of each text of a block, per 1,000 of its features.
 
-    ``prior`` counts are added to both. Ratios closer to 1 than exp(``margin``), and all
-    above it, count as 1: summed over a long text they would only measure its length.
+    A feature counts with the log of its probability in wanted text over that in the corpus;
+    ``prior`` counts are added to both. The text's own features are taken out of both
+    models, the first only if it ``teaches`` there, so that a word does not speak against
+    the text that repeats it. Ratios closer to 1 than exp(``margin``), and all above it,
+    count as 1: most of them only tell how common the text's language or subject is.
     """
-    share = wanted.sum() / max(corpus.sum(), 1)
-    return np.minimum(np.log((wanted + prior) / (corpus * share + prior)) + margin, 0.0)
+    pair, n = np.unique(text << BITS | feature, return_counts=True)
+    text, feature = pair >> BITS, pair & ((1 << BITS) - 1)
+    size = np.bincount(text, n, minlength=len(teaches))
+    share = (wanted.sum() - size * teaches) / np.maximum(corpus.sum() - size, 1)
+    ratio = np.log((wanted[feature] - n * teaches[text] + prior)
+                   / ((corpus[feature] - n) * share[text] + prior))
+    total = np.bincount(text, n * np.minimum(ratio + margin, 0.0), minlength=len(teaches))
+    return 1000 * total / np.maximum(size, 1)
 
 
 def best_cut(good: np.ndarray, bad: np.ndarray) -> float:
@@ -77,9 +86,10 @@ def score_documents(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000
               .select(F.col("doc_id").alias("labelled"), "good",
                       (F.xxhash64("doc_id", F.lit(1)) % 2 == 0).alias("held_out")))
     sample = staged(sample, "quality-labels")
-    known = docs.select(F.col("doc_id"), "text").join(  # at most max_labels rows of 10 bytes
-        F.broadcast(sample), F.col("doc_id") == F.col("labelled"), "left")
     teaches = F.coalesce(F.col("good") & ~F.col("held_out"), F.lit(False))
+    known = docs.select(F.col("doc_id"), "text").join(  # at most max_labels rows of 10 bytes
+        F.broadcast(sample), F.col("doc_id") == F.col("labelled"), "left"
+    ).withColumn("teaches", teaches)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         corpus, wanted = np.zeros(1 << BITS, np.int64), np.zeros(1 << BITS, np.int64)
@@ -94,26 +104,27 @@ def score_documents(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000
             yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(corpus[part]),
                                               pa.array(wanted[part])], ["feature", "n", "wanted"])
 
-    counts = (known.select("text", teaches.alias("teaches"))
+    counts = (known.select("text", "teaches")
               .mapInArrow(count, "feature long, n long, wanted long")
               .groupBy("feature").agg(F.sum("n"), F.sum("wanted")).toArrow())  # <= 2**BITS rows
     feature, n, wanted = (c.to_numpy() for c in counts.columns)
-    table = np.zeros((2, 1 << BITS))
+    table = np.zeros((2, 1 << BITS), np.int64)
     table[:, feature] = wanted, n
-    ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(*table).astype(np.float32))
+    models = docs.sparkSession.sparkContext.broadcast(table)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             weight = np.zeros(len(batch))
+            teach = batch.column(4).to_numpy(zero_copy_only=False)
             for first, data, offsets in text_blocks(batch.column(3)):
-                text, feature = features(data, offsets)
-                weight[first:first + len(offsets) - 1] = np.bincount(
-                    text, ratios.value[feature], minlength=len(offsets) - 1)
+                last = first + len(offsets) - 1
+                weight[first:last] = log_weights(*features(data, offsets), teach[first:last],
+                                                 *models.value)
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(weight)],
                                              ["doc_id", "good", "held_out", "log_weight"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = staged(known.select("doc_id", "good", "held_out", "text").mapInArrow(
+    scored = staged(known.select("doc_id", "good", "held_out", "text", "teaches").mapInArrow(
         score, f"doc_id {kind}, good boolean, held_out boolean, log_weight double"), "quality")
     held = scored.where("held_out").select("good", "log_weight").toArrow()  # <= max_labels ids
     is_good, weight = held.column(0).to_numpy(), held.column(1).to_numpy()
@@ -149,8 +160,8 @@ def resample(docs: DataFrame, labels: DataFrame, temperature: float = 0.1, seed:
     weight that best divides held-out labelled ones. A lower ``temperature`` makes the
     draw follow the weights more closely.
 
-    Returns one row per input row: ``doc_id``, ``log_weight`` (0: nothing speaks against
-    it), ``draw`` and ``kept``. Null and empty texts have weight 0. Repeated rows draw
+    Returns one row per input row: ``doc_id``, ``log_weight`` (per 1,000 n-grams; 0: nothing
+    speaks against it), ``draw`` and ``kept``. Null and empty texts have weight 0. Repeated rows draw
     alike. Without labels of both kinds all documents stay. Other columns are ignored.
     """
     scored, cut = score_documents(docs, labels, max_labels)

@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -240,6 +241,24 @@ def test_resampling_drops_what_labels_reject(spark):
     assert sum(got[i] == (i % 4 > 0) for i in range(2000)) > 1960
 
 
+def test_resampling_keeps_clean_texts_of_any_length(spark):
+    """Invented texts; the junk words and the name are made up for the test."""
+    rng = random.Random(3)
+    vocab = ["".join(rng.choice("abcdefghiklmnoprstu") for _ in range(rng.randint(2, 9)))
+             for _ in range(20_000)]
+    odds = list(accumulate(1 / (i + 10) for i in range(len(vocab))))
+    clean = lambda n: " ".join(rng.choices(vocab, cum_weights=odds, k=n))
+    rows = [(i, clean(200) + (" blarg!! zzkrk!!" * 5 if i % 4 == 0 else "")) for i in range(2000)]
+    named = clean(5000).replace(" ", " Xaquilor Wyzbrem ", 300)
+    docs = spark.createDataFrame([*rows, (5000, clean(180_000)), (5001, named)],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 > 0), 0) for i in range(0, 2000, 3)],
+                                   "doc_id long, quality int, toxic int")
+    got = {r.doc_id: r.kept for r in quality.resample(docs, labels).collect()}
+    assert got[5000] and got[5001]
+    assert sum(got[i] == (i % 4 > 0) for i in range(2000)) > 1960
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
