@@ -108,12 +108,35 @@ class PrunedGraph:
         return kept
 
 
+def distinct_vectors(ids: np.ndarray, vectors: np.ndarray, most: int
+                     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct vectors, the ``most`` smallest ids of each in order, and which are filled."""
+    rows = np.ascontiguousarray(vectors + 0.0)  # -0.0 becomes 0.0
+    _, one, group = np.unique(rows.view(f"V{rows.itemsize * rows.shape[1]}")[:, 0],
+                              return_index=True, return_inverse=True)
+    order = np.lexsort((ids, group))
+    ids, group = ids[order], group[order]
+    fresh = np.append(True, (np.diff(group) != 0) | (np.diff(ids) != 0))  # not a repeated row
+    ids, group = ids[fresh], group[fresh]
+    place = np.arange(len(ids)) - np.searchsorted(group, group)
+    members = np.zeros((len(one), min(most, int(place.max()) + 1)), ids.dtype)
+    filled = np.zeros(members.shape, bool)
+    few = place < most
+    members[group[few], place[few]] = ids[few]
+    filled[group[few], place[few]] = True
+    return vectors[one], members, filled
+
+
 def graph_search(ids: np.ndarray, vectors: np.ndarray, k: int, beam: int) -> Search:
     """Index one shard and search it for the largest inner products.
 
     One more coordinate gives all vectors the same length; the nearest point is then the
     one with the largest inner product. Scores are taken from the original vectors.
+
+    Equal vectors are one node of the graph, since pruning would cut off all copies but
+    one; a found node stands for its k + 1 smallest ids, one of which may be the query's.
     """
+    vectors, members, filled = distinct_vectors(ids, vectors, k + 1)
     norms = np.square(vectors).sum(axis=1)
     scale = np.sqrt(norms.max())
     lift = lambda m, last: np.column_stack([m / scale, last]).astype(np.float32)
@@ -125,12 +148,19 @@ def graph_search(ids: np.ndarray, vectors: np.ndarray, k: int, beam: int) -> Sea
         for lo in range(0, len(queries), 512):
             nodes, _ = graph.search(lift(unit[lo:lo + 512], np.zeros(len(unit[lo:lo + 512]))), beam)
             score = np.einsum("qd,qnd->qn", queries[lo:lo + 512], vectors[nodes])
-            usable = (nodes >= 0) & (ids[nodes] != query_ids[lo:lo + 512, None])
-            score = np.where(usable, score, -np.inf)
-            best = np.lexsort((ids[nodes], -score), axis=1)[:, :k]
+            score = np.where(nodes >= 0, score, -np.inf)
+            # each node but the query's own gives an id, so k + 1 nodes are enough
+            best = np.lexsort((members[nodes, 0], -score), axis=1)[:, :k + 1]
+            nodes, score = (np.take_along_axis(m, best, axis=1) for m in (nodes, score))
+            near = members[nodes]
+            usable = ((nodes >= 0)[..., None] & filled[nodes]
+                      & (near != query_ids[lo:lo + 512, None, None]))
+            score = np.where(usable, score[..., None], -np.inf).reshape(len(nodes), -1)
+            near, usable = near.reshape(score.shape), usable.reshape(score.shape)
+            best = np.lexsort((near, -score), axis=1)[:, :k]
             row, col = np.nonzero(np.take_along_axis(usable, best, axis=1))
             rows.append(row + lo)
-            found.append(ids[nodes[row, best[row, col]]])
+            found.append(near[row, best[row, col]])
             scores.append(score[row, best[row, col]])
         return np.concatenate(rows), np.concatenate(found), np.concatenate(scores)
 

@@ -45,6 +45,27 @@ def test_graph_search_recall(spark):
     assert len(found) == 150 and hits / (20 * len(found)) >= 0.9
 
 
+def recall(points, df, **options):
+    """Share of the true 20 neighbours found, ties going to the smaller id."""
+    got = nearest_neighbours(df, F.col("vec_id") % 20 == 0, k=20, **options).collect()
+    found = {(r.query_id, r.vec_id) for r in got}
+    hits = 0
+    for q in range(0, len(points), 20):
+        score = (points @ points[q]).round(9)
+        score[q] = -np.inf
+        hits += sum((q, i) in found for i in np.lexsort((np.arange(len(points)), -score))[:20])
+    return hits / len(range(0, len(points), 20)) / 20
+
+
+def test_graph_search_finds_copies(spark):
+    points, _ = vectors(spark)
+    points[::3] = points[0]
+    points[1:400:3] = points[1]
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)],
+                               "vec_id long, embedding array<double>")
+    assert recall(points, df, shard_rows=1000) >= 0.95
+
+
 def test_no_vectors(spark):
     _, df = vectors(spark, 20)
     assert exact_top_k(df.where("vec_id = 9000"), F.lit(True)).count() == 0
