@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tablework.llm.vector_blocks import Search, top_by_blocks, usable_vectors
 
 DEGREE, BEAM, SLACK, EXPAND = 32, 64, 1.2, 4
+#: The longest vector of a graph is at most this many times as long as its shortest.
+NORM_RATIO = 8
 
 
 def distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -128,7 +130,7 @@ def distinct_vectors(ids: np.ndarray, vectors: np.ndarray, most: int
 
 
 def graph_search(ids: np.ndarray, vectors: np.ndarray, k: int, beam: int) -> Search:
-    """Index one shard and search it for the largest inner products.
+    """Index vectors of similar length and search them for the largest inner products.
 
     One more coordinate gives all vectors the same length; the nearest point is then the
     one with the largest inner product. Scores are taken from the original vectors.
@@ -167,6 +169,25 @@ def graph_search(ids: np.ndarray, vectors: np.ndarray, k: int, beam: int) -> Sea
     return search
 
 
+def search_by_length(ids: np.ndarray, vectors: np.ndarray, k: int, beam: int) -> Search:
+    """Index one shard by a graph for each range of vector lengths and search them all.
+
+    Next to a far longer vector, single precision could not tell the others apart.
+    """
+    norms = np.linalg.norm(vectors, axis=1)
+    rest, searches = np.arange(len(ids)), []
+    while len(rest):
+        near = norms[rest] >= norms[rest].max() / NORM_RATIO
+        searches.append(graph_search(ids[rest[near]], vectors[rest[near]], k, beam))
+        rest = rest[~near]
+
+    def search(query_ids: np.ndarray, queries: np.ndarray):
+        found = [one(query_ids, queries) for one in searches]
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+    return search
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, beam: int = 128,
                        shard_rows: int = 16_384, id_col: str = "vec_id",
                        vector_col: str = "embedding") -> DataFrame:
@@ -182,4 +203,4 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, beam:
     """
     usable = usable_vectors(vectors, id_col, vector_col).where(F.exists("vector", lambda x: x != 0))
     return top_by_blocks(usable, is_query, k, shard_rows,
-                         lambda ids, matrix: graph_search(ids, matrix, k, beam), "double")
+                         lambda ids, matrix: search_by_length(ids, matrix, k, beam), "double")

@@ -66,6 +66,14 @@ def test_graph_search_finds_copies(spark):
     assert recall(points, df, shard_rows=1000) >= 0.95
 
 
+def test_graph_search_beside_a_very_long_vector(spark):
+    points, _ = vectors(spark)
+    points[7] *= 10_000
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)],
+                               "vec_id long, embedding array<double>")
+    assert recall(points, df) >= 0.9
+
+
 def test_no_vectors(spark):
     _, df = vectors(spark, 20)
     assert exact_top_k(df.where("vec_id = 9000"), F.lit(True)).count() == 0
