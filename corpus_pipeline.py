@@ -20,20 +20,22 @@ from tablework.session import work_dir
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """Add ``key``: the document's id, or a hash of its text where it has none."""
-    return docs.withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))
+    """Add ``key``, a hash of id and text: ids may be missing or shared by different texts."""
+    return docs.withColumn("key", F.xxhash64("doc_id", F.isnull("doc_id"),
+                                             "text", F.isnull("text")))
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that resemble labelled good ones."""
-    drawn = resample(keyed(docs).select(F.col("key").alias("doc_id"), "text"),
-                     table(spark, data_dir, "labels"))
+    labels = (keyed(docs).select("doc_id", "key").join(table(spark, data_dir, "labels"), "doc_id")
+              .select(F.col("key").alias("doc_id"), "quality", "toxic"))
+    drawn = resample(keyed(docs).select(F.col("key").alias("doc_id"), "text"), labels)
     rejected = drawn.where("not kept").select(F.col("doc_id").alias("key")).distinct()
     return keyed(docs).join(rejected, "key", "left_anti").select(docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of every near-duplicate group, and one row of every id."""
+    """Keep one document of every near-duplicate group, and one of equal rows."""
     groups = near_duplicates(keyed(docs), id_col="key")
     copies = groups.where("not kept").select(F.col("doc_id").alias("key")).distinct()
     return (keyed(docs).join(copies, "key", "left_anti").dropDuplicates(["key"])

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tablework.llm import (chat, mixing, near_duplicates, packing, quality, repeated_passages,
                            surrogates, tokens)
 
@@ -259,6 +260,14 @@ def test_resampling_keeps_clean_texts_of_any_length(spark):
     assert sum(got[i] == (i % 4 > 0) for i in range(2000)) > 1960
 
 
+def test_texts_that_share_an_id_stay(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(50)) for w in ("sun", "rain", "wind"))
+    rows = [(1, one), (1, two), (2, one), (2, three), (2, three), (42, "four"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = [r.text for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()]
+    assert Counter(got) == Counter([one, two, three, "four", None])
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
