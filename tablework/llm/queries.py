@@ -12,7 +12,9 @@ from tablework.llm.exact_search import exact_top_k
 from tablework.llm.graph_search import nearest_neighbours
 from tablework.llm.near_duplicates import near_duplicates
 from tablework.llm.packing import pack_documents
+from tablework.llm.target_resampling import draw_like
 from tablework.llm.tokens import token_counts
+from tablework.llm.toxicity import toxicity
 from tablework.plans.common import table
 
 
@@ -70,3 +72,13 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance weight of every document, and whether the resampled corpus keeps it."""
     return quality.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark."""
+    return draw_like(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled ones."""
+    return toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
