@@ -7,12 +7,22 @@ from pyspark.sql import Column, DataFrame
 
 from tablework.llm.vector_blocks import Search, top_by_blocks, usable_vectors
 
-#: Components beyond this count as this, so that no score overflows 64 bits.
-LARGEST = 1 << 28
+def masses(columns: np.ndarray, step: int) -> np.ndarray:
+    """Norms of each column from row 0, ``step``, 2 ``step``... on, and 0 for the end."""
+    peak = np.maximum(np.abs(columns).max(axis=0, initial=0), 1)
+    left = np.sqrt(np.cumsum(np.square(columns / peak)[::-1], axis=0)[::-1]) * peak
+    return np.concatenate([left[::step], np.zeros((1, columns.shape[1]))])
 
 
-def quantize(vectors: np.ndarray, scale: int) -> np.ndarray:
-    return np.clip(np.floor(vectors * scale), -LARGEST, LARGEST).astype(np.int64)
+def best_whole(ids: np.ndarray, query: np.ndarray, vectors: np.ndarray, k: int
+               ) -> tuple[list[int], list[int]]:
+    """Places and scores of the best vectors, computed with integers of any size."""
+    numbers = [int(x) for x in query]
+    score = [sum(a * int(b) for a, b in zip(numbers, v, strict=True)) for v in vectors]
+    best = sorted(range(len(score)), key=lambda j: (-score[j], ids[j]))[:k]
+    if any(abs(score[j]) >= 1 << 63 for j in best):
+        raise OverflowError("an inner product exceeds 64 bits")
+    return best, [score[j] for j in best]
 
 
 def columnar_search(ids: np.ndarray, vectors: np.ndarray, k: int, scale: int,
@@ -23,33 +33,41 @@ def columnar_search(ids: np.ndarray, vectors: np.ndarray, k: int, scale: int,
     add lies within plus or minus the product of the remaining norms (Cauchy-Schwarz).
     Candidates whose upper bound falls below the k-th best lower bound are dropped, and
     the columns read next are those of the survivors only.
+
+    Doubles add up whole numbers exactly below 2**53. Where a query and the block may exceed
+    that, the bounds leave room for rounding and the survivors are scored again exactly.
     """
-    columns = quantize(vectors, scale).T.copy()
-    exact_in_double = float(np.abs(columns).max(initial=0)) ** 2 * len(columns) < 2 ** 52
-    columns = columns.astype(np.float64) if exact_in_double else columns
-    starts = range(0, len(columns), step)
-    mass = lambda m: np.sqrt(np.cumsum((m.astype(np.float64) ** 2)[::-1], axis=0)[::-1])
-    left = np.concatenate([mass(columns)[step::step], np.zeros((1, len(ids)))])
+    columns = np.floor(vectors * scale).T.copy()
+    left, largest = masses(columns, step), float(np.abs(columns).max(initial=0))
 
     def search(query_ids: np.ndarray, queries: np.ndarray):
         rows, found, scores = [], [], []
-        for i, query in enumerate(quantize(queries, scale).astype(columns.dtype)):
-            rest = np.append(mass(query[:, None])[step::step, 0], 0.0)
+        for i, query in enumerate(np.floor(queries * scale)):
+            rest = masses(query[:, None], step)[:, 0]
+            exact = float(np.abs(query).max(initial=0)) * largest * len(columns) < 2.0 ** 53
+            blur = 1 + (0 if exact else rest[0] * left[0] * len(columns) * 2.0 ** -51)
+            blur = np.broadcast_to(blur, len(ids))
             alive = np.flatnonzero(ids != query_ids[i])
-            score = np.zeros(len(alive), columns.dtype)
-            for n, start in enumerate(starts):
+            score = np.zeros(len(alive))
+            for n, start in enumerate(range(0, len(columns), step)):
+                if not np.isfinite(blur).all():  # too long to bound: all are scored exactly
+                    break
                 part = columns[start:start + step]
                 part = part if len(alive) == len(ids) else part[:, alive]
                 score = score + query[start:start + step] @ part
-                if len(alive) > k and n + 1 < len(starts):
-                    slack = rest[n] * left[n, alive] * (1 + 1e-9) + 1
+                if len(alive) > k:
+                    slack = rest[n + 1] * left[n + 1, alive] * (1 + 1e-9) + blur[alive]
                     floor = np.partition(score - slack, -k)[-k]
                     keep = score + slack >= floor
                     alive, score = alive[keep], score[keep]
-            best = np.lexsort((ids[alive], -score))[:k]
+            if exact:
+                best = np.lexsort((ids[alive], -score))[:k]
+                score = score[best]
+            else:
+                best, score = best_whole(ids[alive], query, columns[:, alive].T, k)
             rows.append(np.full(len(best), i))
             found.append(ids[alive[best]])
-            scores.append(score[best].astype(np.int64))
+            scores.append(np.array(score, np.int64))
         return np.concatenate(rows), np.concatenate(found), np.concatenate(scores)
 
     return search
@@ -65,7 +83,8 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int =
     ties go to the smaller id. Rows without id, null vectors, and vectors that are empty
     or hold null or non-finite components take no part; vectors of different length never
     meet. Fewer candidates than ``k`` are all returned. Rows with the query's own id are
-    no candidates. Other columns are ignored.
+    no candidates. Of rows that repeat an id, the one with the smallest vector counts. Other
+    columns are ignored. A score beyond 64 bits among the best is an error.
     """
     return top_by_blocks(usable_vectors(vectors, id_col, vector_col), is_query, k, block_rows,
                          lambda ids, matrix: columnar_search(ids, matrix, k, scale), "long")

@@ -94,9 +94,13 @@ class PrunedGraph:
         nodes, gaps = nodes[every[:, None], order], gaps[every[:, None], order]
         alive = (nodes >= 0) & (nodes != owners[:, None])
         kept = np.full((len(owners), DEGREE), -1, np.int64)
-        if alive.sum(axis=1).max(initial=0) <= DEGREE // 2:  # few candidates: all are useful
-            row, col = np.nonzero(alive)
-            kept[row, (np.cumsum(alive, axis=1) - 1)[row, col]] = nodes[row, col]
+        few = alive.sum(axis=1) <= DEGREE // 2  # all of a few candidates are useful
+        row, col = np.nonzero(alive & few[:, None])
+        kept[row, (np.cumsum(alive, axis=1) - 1)[row, col]] = nodes[row, col]
+        many = np.flatnonzero(~few)
+        if len(many) < len(owners):
+            if len(many):
+                kept[many] = self._prune(owners[many], nodes[many], gaps[many])
             return kept
         spots = self.points[nodes]
         for i in range(DEGREE):
@@ -129,6 +133,12 @@ def distinct_vectors(ids: np.ndarray, vectors: np.ndarray, most: int
     return vectors[one], members, filled
 
 
+def lengths(vectors: np.ndarray) -> np.ndarray:
+    """Euclidean norms, without squares that overflow."""
+    peak = np.abs(vectors).max(axis=1)
+    return np.linalg.norm(vectors / peak[:, None], axis=1) * peak
+
+
 def graph_search(ids: np.ndarray, vectors: np.ndarray, k: int, beam: int) -> Search:
     """Index vectors of similar length and search them for the largest inner products.
 
@@ -139,14 +149,14 @@ def graph_search(ids: np.ndarray, vectors: np.ndarray, k: int, beam: int) -> Sea
     one; a found node stands for its k + 1 smallest ids, one of which may be the query's.
     """
     vectors, members, filled = distinct_vectors(ids, vectors, k + 1)
-    norms = np.square(vectors).sum(axis=1)
-    scale = np.sqrt(norms.max())
-    lift = lambda m, last: np.column_stack([m / scale, last]).astype(np.float32)
-    graph = PrunedGraph(lift(vectors, np.sqrt(np.maximum(1 - norms / scale ** 2, 0))))
+    norms = lengths(vectors)
+    scale = norms.max()
+    lift = lambda m, last: np.column_stack([m, last]).astype(np.float32)
+    graph = PrunedGraph(lift(vectors / scale, np.sqrt(np.maximum(1 - (norms / scale) ** 2, 0))))
 
     def search(query_ids: np.ndarray, queries: np.ndarray):
         rows, found, scores = [], [], []
-        unit = queries / np.linalg.norm(queries, axis=1, keepdims=True) * scale
+        unit = queries / lengths(queries)[:, None]
         for lo in range(0, len(queries), 512):
             nodes, _ = graph.search(lift(unit[lo:lo + 512], np.zeros(len(unit[lo:lo + 512]))), beam)
             score = np.einsum("qd,qnd->qn", queries[lo:lo + 512], vectors[nodes])
@@ -174,7 +184,7 @@ def search_by_length(ids: np.ndarray, vectors: np.ndarray, k: int, beam: int) ->
 
     Next to a far longer vector, single precision could not tell the others apart.
     """
-    norms = np.linalg.norm(vectors, axis=1)
+    norms = lengths(vectors)
     rest, searches = np.arange(len(ids)), []
     while len(rest):
         near = norms[rest] >= norms[rest].max() / NORM_RATIO
@@ -198,8 +208,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, beam:
     smaller id. A larger ``beam`` finds more of the true neighbours and takes longer.
 
     Rows without id, null vectors, and vectors that are empty, zero or hold null or
-    non-finite components take no part; vectors of different length never meet. Other
-    columns are ignored.
+    non-finite components take no part; vectors of different length never meet. Of rows that
+    repeat an id, the one with the smallest vector counts. Other columns are ignored.
     """
     usable = usable_vectors(vectors, id_col, vector_col).where(F.exists("vector", lambda x: x != 0))
     return top_by_blocks(usable, is_query, k, shard_rows,

@@ -26,13 +26,25 @@ def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFram
                     vector.cast("array<double>").alias("vector")))
 
 
+def once(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One row per id; of several, the one with the smallest vector."""
+    order = np.argsort(ids, kind="stable")
+    first = np.flatnonzero(np.diff(ids[order], prepend=ids[order[0]] - 1))
+    if len(first) == len(ids):
+        return ids, vectors
+    take = [min(order[a:b], key=lambda i: vectors[i].tolist()) if b - a > 1 else order[a]
+            for a, b in zip(first, [*first[1:], len(ids)], strict=True)]
+    return ids[take], vectors[take]
+
+
 def top_by_blocks(vectors: DataFrame, is_query: Column, k: int, block_rows: int,
                   build: Callable[[np.ndarray, np.ndarray], Search], score: str) -> DataFrame:
     """The ``k`` best candidates of every query over all blocks.
 
     Vectors are spread by id over blocks of about ``block_rows`` rows and every query goes
     to every block. A task holds one block and streams the queries past it, so its memory
-    does not depend on the number of either. Vectors meet only those of equal length.
+    does not depend on the number of either. Vectors meet only those of equal length. Each id
+    counts once, with its smallest vector.
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of type ``score``.
     """
     ship_package(vectors.sparkSession)
@@ -40,7 +52,7 @@ def top_by_blocks(vectors: DataFrame, is_query: Column, k: int, block_rows: int,
     own = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
     everywhere = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     rows = (vectors.select(own.alias("block"), F.lit(False).alias("asks"), "vec_id", "vector")
-            .union(vectors.where(is_query)
+            .union(vectors.where(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector"))
                    .select(everywhere.alias("block"), F.lit(True), "vec_id", "vector")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,7 +72,7 @@ def top_by_blocks(vectors: DataFrame, is_query: Column, k: int, block_rows: int,
                     held.setdefault(size, []).append((ids, matrix))
                     continue
                 if size in held:
-                    searches[size] = build(*map(np.concatenate, zip(*held.pop(size), strict=True)))
+                    searches[size] = build(*once(*map(np.concatenate, zip(*held.pop(size), strict=True))))
                 if size in searches:
                     row, found, value = searches[size](ids, matrix)
                     yield pa.RecordBatch.from_arrays(

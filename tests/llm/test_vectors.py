@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tablework.llm.exact_search import exact_top_k
@@ -30,6 +33,30 @@ def test_exact_search(spark):
         assert [found[q, r + 1] for r in range(10)] == [(i, score[i]) for i in order]
 
 
+def test_exact_search_of_long_vectors(spark):
+    """Long queries against short vectors, components beyond 2**18, and repeated rows."""
+    rng = np.random.default_rng(6)
+    points = rng.normal(size=(400, 12)) * 10.0 ** rng.integers(-2, 5, size=(400, 1))
+    points[:3, 0] = 300_000, 400_000, 1e7
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    rows += [rows[20]] * 12 + [(40, [9e9] * 12), (41, [-0.5] + [0.0] * 11)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    kept = {}
+    for i, p in rows:
+        kept[i] = min(p, kept.get(i, p))
+    whole = {i: [math.floor(1024 * x) for x in p] for i, p in kept.items()}
+    want = set()
+    for q in range(0, 400, 20):
+        score = {i: sum(a * b for a, b in zip(whole[q], v, strict=True)) for i, v in whole.items() if i != q}
+        best = sorted(score, key=lambda i: (-score[i], i))[:10]
+        want |= {(q, n + 1, i, score[i]) for n, i in enumerate(best)}
+    got = exact_top_k(df, F.col("vec_id") % 20 == 0, k=10, block_rows=150)
+    assert {tuple(r) for r in got.collect()} == want
+    too_long = spark.createDataFrame([(i, [1e9, 1.0]) for i in (1, 2)], df.schema)
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        exact_top_k(too_long, F.lit(True)).collect()
+
+
 def test_graph_search_recall(spark):
     points, df = vectors(spark)
     got = nearest_neighbours(df, F.col("vec_id") % 20 == 0, k=20, shard_rows=1000).collect()
@@ -74,6 +101,17 @@ def test_graph_search_beside_a_very_long_vector(spark):
     assert recall(points, df) >= 0.9
 
 
+def test_graph_search_of_huge_and_repeated_vectors(spark):
+    points, _ = vectors(spark)
+    points[np.arange(len(points)) % 20 > 0] *= 1e170  # the queries stay short
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    df = spark.createDataFrame(rows + rows[:60], "vec_id long, embedding array<double>")
+    got = nearest_neighbours(df, F.col("vec_id") % 20 == 0, k=20, shard_rows=1000).collect()
+    assert len({(r.query_id, r.vec_id) for r in got}) == len(got) == 150 * 20
+    hits = sum((points @ points[r.query_id] > r.score * (1 + 1e-9)).sum() < 20 for r in got)
+    assert hits / len(got) >= 0.9
+
+
 def test_no_vectors(spark):
     _, df = vectors(spark, 20)
     assert exact_top_k(df.where("vec_id = 9000"), F.lit(True)).count() == 0
