@@ -62,7 +62,7 @@ def confirmed_links(sets: list[np.ndarray], block: np.ndarray, percent: int, mis
     Compares pairs of different blocks, or all pairs if there is one block. Pairs that
     confirmed links already connect are skipped: they cannot change a component.
     """
-    minima = (signatures(sets) >> np.uint64(48)).astype(np.uint16)
+    minima = signatures(sets).astype(np.uint16)  # the low bits: high ones of minima are mostly 0
     size = np.array([len(s) for s in sets])
     bounds = [least_matches(n, percent, miss) for n in range(batch, SIGNATURE + 1, batch)]
     group, links = np.arange(len(sets)), []
