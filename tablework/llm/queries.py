@@ -66,7 +66,10 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document once passages that occur elsewhere are cut."""
-    return repeated_passages.remove_repeats(table(spark, data_dir, "documents")).drop("kept")
+    cut = repeated_passages.remove_repeats(table(spark, data_dir, "documents"))
+    # a cut may fall inside a character
+    return cut.withColumn("kept", F.make_valid_utf8(F.col("kept").cast("string"))) \
+        .withColumnRenamed("kept", "text")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
