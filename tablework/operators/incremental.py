@@ -97,52 +97,53 @@ class CursorStore:
         self.table.replace(new)
 
 
-def daily_windows(spark: SparkSession, start: str, end: str) -> DataFrame:
-    """Closed-open day windows [D, D+1) for every day D from start to end inclusive."""
-    return (spark.range(1)
-            .select(F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)),
-                                         F.expr("INTERVAL 1 DAY"))).alias("d"))
-            .select(F.col("d").cast("timestamp_ntz").alias("window_start"),
-                    F.date_add("d", 1).cast("timestamp_ntz").alias("window_end")))
-
-
-def backfill_windows(start: dt.datetime, end: dt.datetime, unit: str = "daily",
-                     step: dt.timedelta | None = None) -> list[tuple[dt.datetime, dt.datetime]]:
-    """Closed-open windows covering [start, end]: hourly, daily, weekly, monthly
-    (calendar months) or custom ``step``. Window bounds align to the unit."""
+Span = tuple[dt.datetime, dt.datetime]
+
+
+def backfill_windows(start: dt.date, end: dt.date, size: str | dt.timedelta = "daily") -> list[Span]:
+    """Windows [begin, end) without gaps that cover all days from ``start`` to ``end``.
+
+    ``size`` is hourly, daily, weekly, monthly (calendar months) or any length. The first window
+    begins at midnight of ``start``, for months on the first of its month; the last is the
+    first to reach the end of ``end`` and is never cut short.
+    """
+    if end < start:
+        raise ValueError(f"backfill ends ({end}) before it starts ({start})")
+    lengths = {"hourly": dt.timedelta(hours=1), "daily": dt.timedelta(days=1),
+               "weekly": dt.timedelta(days=7), "monthly": None}
+    length = size if isinstance(size, dt.timedelta) else lengths[size]
+    at = dt.datetime(start.year, start.month, start.day if length else 1)
+    stop = dt.datetime(end.year, end.month, end.day) + dt.timedelta(days=1)
     out = []
-    if unit == "monthly":
-        cur = start.replace(day=1, hour=0, minute=0, second=0, microsecond=0)
-        while cur <= end:
-            nxt = (cur.replace(year=cur.year + 1, month=1) if cur.month == 12
-                   else cur.replace(month=cur.month + 1))
-            out.append((cur, nxt))
-            cur = nxt
-        return out
-    sizes = {"hourly": dt.timedelta(hours=1), "daily": dt.timedelta(days=1),
-             "weekly": dt.timedelta(days=7)}
-    size = step or sizes[unit]
-    if unit == "hourly":
-        cur = start.replace(minute=0, second=0, microsecond=0)
-    elif unit == "weekly":
-        cur = (start - dt.timedelta(days=start.weekday())).replace(hour=0, minute=0, second=0,
-                                                                    microsecond=0)
-    elif unit == "daily":
-        cur = start.replace(hour=0, minute=0, second=0, microsecond=0)
-    else:
-        cur = start
-    while cur <= end:
-        out.append((cur, cur + size))
-        cur = cur + size
+    while at < stop:
+        after = at + length if length else (at + dt.timedelta(days=31)).replace(day=1)
+        out.append((at, after))
+        at = after
     return out
 
 
-def assign_window(df: DataFrame, ts: str | Column, windows: DataFrame) -> DataFrame:
-    """Attach window_start / window_end of the window containing ``ts`` (range join on
-    the day the timestamp falls in; windows must be whole days)."""
-    t = F.col(ts) if isinstance(ts, str) else ts
-    d = df.withColumn("_day", F.to_date(t))
-    return d.join(windows, d["_day"] == F.to_date(windows["window_start"]), "inner").drop("_day")
+def assign_window(df: DataFrame, ts: str, windows: Sequence[Span]) -> DataFrame:
+    """Add ``window_start`` and ``window_end`` of the window that holds ``ts``.
+
+    Windows must not overlap. Rows outside all of them are left out. Time is cut into slots as long
+    as the shortest window; a row meets only the few windows of its slot, in a join with a
+    table that is no larger than the list of windows.
+    """
+    from tablework.functions.columns import epoch_ntz
+
+    epoch = dt.datetime(1970, 1, 1)
+    slot = max(1, int(min((end - begin for begin, end in windows), default=dt.timedelta(1))
+                      .total_seconds()))
+    seconds = lambda t: (t - epoch).total_seconds()
+    slots = [(n, begin, end) for begin, end in windows
+             for n in range(int(seconds(begin) // slot), int(-(-seconds(end) // slot)))]
+    table = df.sparkSession.createDataFrame(
+        slots, "_slot long, window_start timestamp_ntz, window_end timestamp_ntz")
+    own = F.floor(F.timestamp_diff("SECOND", epoch_ntz(), F.col(ts)) / slot)
+    return (df.withColumn("_own", own).join(F.broadcast(table), (F.col("_own") == F.col("_slot"))
+                                            & (F.col(ts) >= F.col("window_start"))
+                                            & (F.col(ts) < F.col("window_end")))
+            .drop("_own", "_slot"))
 
 
 def chunks(items: Sequence[Any], size: int) -> list[Sequence[Any]]:
