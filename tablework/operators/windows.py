@@ -103,3 +103,42 @@ def lag_diff(df: DataFrame, value: str, partition_by: Sequence[str],
              order_by: Sequence[OrderSpec], alias: str = "diff_prev") -> DataFrame:
     w = Window.partitionBy(*partition_by).orderBy(*[order_column(o) for o in order_by])
     return df.withColumn(alias, F.col(value) - F.lag(value).over(w))
+
+
+def moving_totals(df: DataFrame, group: str, time: str, row_id: str, values: Mapping[str, Column],
+                  span: str, chunk: str = "HOUR") -> DataFrame:
+    """For each row, sums over the rows of its group from ``span`` before it up to its own time.
+
+    Both ends count, and so do all rows of the same moment. A sum over a range is the running
+    total at its end less the one just before its start. Running totals are computed per group
+    and ``chunk`` of time and carried on through one row per chunk, so a hot group spreads
+    over as many tasks as it has chunks, and no row is copied to the frames that hold it.
+
+    Returns ``row_id``, ``group``, ``time`` and one column per entry of ``values``. ``row_id`` must be
+    unique. Rows without group or time are left out; null values count as nothing.
+    """
+    from tablework.functions.columns import epoch_ntz
+
+    def mark(at: Column, sign: int) -> Column:
+        """Rows add to the total at their own time; the mark before the frame only reads it."""
+        own = sign > 0
+        return F.struct(at.alias("_t"), F.lit(own).alias("_adds"),
+                        *[F.when(F.lit(own), v).alias(c) for c, v in values.items()])
+
+    marks = df.where(F.col(group).isNotNull() & F.col(time).isNotNull()).select(
+        F.col(row_id), F.col(group), F.inline(F.array(
+            mark(F.col(time), 1), mark(F.col(time) - F.expr(f"INTERVAL {span}"), -1))))
+    marks = marks.withColumn("_chunk", F.timestamp_diff(chunk, epoch_ntz(), F.col("_t")))
+    # at equal times a frame begins before the rows are added
+    so_far = Window.partitionBy(group, "_chunk").orderBy("_t", "_adds").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    zero = lambda c: F.coalesce(c, F.lit(0))
+    carried = (marks.groupBy(group, "_chunk").agg(*[F.sum(c).alias(c) for c in values])
+               .select(group, "_chunk", *[F.sum(c).over(before).alias(f"_{c}") for c in values]))
+    running = (marks.withColumns({c: F.sum(c).over(so_far) for c in values})
+               .join(carried, [group, "_chunk"]))
+    total = {c: zero(F.col(c)) + zero(F.col(f"_{c}")) for c in values}
+    return running.groupBy(row_id, group).agg(
+        F.max(F.when(F.col("_adds"), F.col("_t"))).alias(time),
+        *[F.sum(F.when(F.col("_adds"), t).otherwise(-t)).alias(c) for c, t in total.items()])

@@ -8,14 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablework.functions.columns import (is_truthy, line_amount, lower_trim, month_start,
+from tablework.functions.columns import (is_truthy, line_amount, lower_trim, money, month_start,
                                          sum_money, upper_key)
 from tablework.functions.hashing import sha256_hex
 from tablework.operators import aggregate as agg
 from tablework.operators import ordering, project, quality, routing
 from tablework.operators.joins import join, lookup
+from tablework.operators.later_rows import first_lower_later
 from tablework.operators.profile import profile
 from tablework.operators.schema import contract_check
+from tablework.operators.windows import moving_totals
 from tablework.plans.common import (AMOUNT_SQL, LATEST_ORDERS_SQL, PRICE_DEC_SQL, TRUTHY_SQL,
                                     latest_orders, table)
 from tablework.session import work_dir
@@ -923,3 +925,43 @@ SELECT CAST(ingested_at AS DATE) AS landing_day, count(*) AS rows,
        round(100.0 * count(*) FILTER (WHERE ingested_at > updated_at + INTERVAL 1 DAY) / count(*), 2)
          AS late_pct
 FROM shop_orders GROUP BY 1"""
+
+
+def price_protection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every order, the first later order of the same product and currency at a lower price."""
+    price = F.col("price")
+    sold = latest_orders(spark, data_dir).where((price > 0) & (price < float("inf"))).select(
+        "order_id", "sku", upper_key("currency").alias("currency"), "created_at", "price")
+    return first_lower_later(sold, ["sku", "currency"], "order_id", "created_at", "price").select(
+        "order_id", "sku", "currency", "price", "later_order_id", "later_created_at", "later_price")
+
+
+PRICE_PROTECTION_SQL = f"""
+WITH {LATEST_ORDERS_SQL},
+o AS (SELECT order_id, sku, upper(trim(currency)) AS currency, created_at, price FROM latest
+      WHERE sku IS NOT NULL AND currency IS NOT NULL AND price > 0 AND isfinite(price))
+SELECT a.order_id, a.sku, a.currency, a.price, b.order_id AS later_order_id,
+       b.created_at AS later_created_at, b.price AS later_price
+FROM o a JOIN o b ON a.sku = b.sku AND a.currency = b.currency AND b.created_at > a.created_at
+                 AND b.price < a.price
+QUALIFY row_number() OVER (PARTITION BY a.order_id ORDER BY b.created_at, b.price, b.order_id) = 1"""
+
+
+def seven_day_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every order, the number and value of the customer's orders in the seven days up to it."""
+    value = F.col("quantity").cast("decimal(10,0)") * money("price")
+    orders = latest_orders(spark, data_dir).withColumn("customer_key", upper_key("customer_id"))
+    totals = moving_totals(orders, "customer_key", "created_at", "order_id",
+                           {"orders_7d": F.lit(1), "spend_7d": value}, "7 days")
+    return totals.withColumn("spend_7d", F.col("spend_7d").cast("decimal(38,2)"))
+
+
+SEVEN_DAY_SPEND_SQL = f"""
+WITH {LATEST_ORDERS_SQL},
+o AS (SELECT order_id, upper(trim(customer_id)) AS customer_key, created_at,
+             coalesce(CAST(quantity AS DECIMAL(10,0)) * TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(12,2)), 0) AS v
+      FROM latest WHERE customer_id IS NOT NULL)
+SELECT order_id, customer_key, created_at, count(*) OVER w AS orders_7d,
+       CAST(sum(v) OVER w AS DECIMAL(38,2)) AS spend_7d
+FROM o WINDOW w AS (PARTITION BY customer_key ORDER BY created_at
+                    RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND CURRENT ROW)"""

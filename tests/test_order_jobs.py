@@ -39,6 +39,7 @@ CASES = [
     (o.wide_table, o.WIDE_TABLE_SQL),
     (o.table_tests, o.TABLE_TESTS_SQL),
     (o.late_arrivals, o.LATE_ARRIVALS_SQL),
+    (o.seven_day_spend, o.SEVEN_DAY_SPEND_SQL),
 ]
 
 
