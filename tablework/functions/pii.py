@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Personal-data patterns, in flag order: (flag, regex). Email ignores case.
@@ -52,3 +53,27 @@ def mask_pii(text: Column, token: str = MASK) -> Column:
     for _, rx in PII_PATTERNS:
         out = F.regexp_replace(out, rx, token)
     return out
+
+
+def custom_flags(text: Column, words: Sequence[str], patterns: Sequence[str]) -> Column:
+    """Flags of a caller's own rules, joined by commas; "" for none and for null text.
+
+    ``profanity`` if the text contains any of ``words``, also inside other words, then for each
+    regular expression found ``custom:`` and its first 20 characters. Case does not matter.
+    """
+    t = F.coalesce(text, F.lit(""))
+    listed = "|".join("\\Q" + w.replace("\\E", "\\E\\\\E\\Q") + "\\E" for w in words if w)
+    hits = [F.when(t.rlike(f"(?iu)({listed})"), F.lit("profanity"))] if listed else []
+    for pattern in patterns:
+        check_pattern(pattern)
+        hits.append(F.when(t.rlike(f"(?iu)(?:{pattern})"), F.lit(f"custom:{pattern[:20]}")))
+    return F.concat_ws(",", *hits) if hits else F.lit("")
+
+
+def check_pattern(pattern: str) -> None:
+    """Raise an error that names the pattern unless it is a regular expression of the JVM."""
+    jvm = SparkSession.active().sparkContext._jvm
+    try:
+        jvm.java.util.regex.Pattern.compile(pattern)
+    except IllegalArgumentException as error:
+        raise ValueError(f"invalid pattern {pattern!r}: {error}") from None

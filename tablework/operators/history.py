@@ -79,7 +79,7 @@ def current_heads(dim: DataFrame, key: str, current_col: str = "is_current",
 def scd2(dim: DataFrame, incoming: DataFrame, key: str, tracked: Sequence[str],
          passthrough: Sequence[str], run_time: str, sk_col: str = "scd_id",
          from_col: str = "valid_from", to_col: str = "valid_to",
-         current_col: str = "is_current") -> DataFrame:
+         current_col: str = "is_current", present: DataFrame | None = None) -> DataFrame:
     """Apply one batch of incoming rows to a type-2 dimension; return the new dimension.
 
     ``incoming`` must hold one row per key (quarantine conflicting keys
@@ -87,7 +87,8 @@ def scd2(dim: DataFrame, incoming: DataFrame, key: str, tracked: Sequence[str],
     no head -> a new current row; tracked values equal (null equals null) ->
     unchanged, stored passthrough values kept; tracked values differ -> head
     closed at ``run_time`` plus a new current row. Keys missing from incoming
-    and all non-head rows are unchanged. The whole step is one full outer
+    and all non-head rows are unchanged, unless ``present`` gives all keys of a full
+    snapshot (applied or not): then heads of other keys are closed. The whole step is one full outer
     join of heads with incoming plus a union with the untouched history, so
     it runs distributed with no per-key driver work.
     """
@@ -98,6 +99,9 @@ def scd2(dim: DataFrame, incoming: DataFrame, key: str, tracked: Sequence[str],
     heads = flagged.filter(F.col("_head")).drop("_head")
 
     inc = incoming.select(key, *tracked, *passthrough)
+    if present is not None:
+        inc = inc.withColumn("_applied", F.lit(True)).join(
+            present.select(key).where(F.col(key).isNotNull()).distinct(), key, "full_outer")
     h, i = heads.alias("h"), inc.alias("i")
     j = h.join(i, F.col(f"h.{key}") == F.col(f"i.{key}"), "full_outer")
     has_head = F.col(f"h.{sk_col}").isNotNull()
@@ -105,7 +109,11 @@ def scd2(dim: DataFrame, incoming: DataFrame, key: str, tracked: Sequence[str],
     same = F.lit(True)
     for c in tracked:
         same = same & F.col(f"h.{c}").eqNullSafe(F.col(f"i.{c}"))
-    changed = has_head & has_inc & ~same
+    gone = F.lit(False)
+    if present is not None:
+        gone = has_head & ~has_inc
+        has_inc = has_inc & F.coalesce(F.col("i._applied"), F.lit(False))
+    changed = (has_head & has_inc & ~same) | gone
     opens = has_inc & (~has_head | ~same)
 
     stored_row = F.struct(

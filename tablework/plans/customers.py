@@ -81,6 +81,46 @@ FROM opened"""
 SCD2_LOAD_SQL = scd2_load_sql()
 
 
+def scd2_soft_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the newest extract as a full snapshot: customers missing from it are closed.
+
+    Conflicting keys are quarantined; they are present, so they are neither applied nor closed."""
+    extract = table(spark, data_dir, "customer_extract").withColumn("customer_id", F.trim("customer_id"))
+    batch, day = extract_batch(extract), extract.agg(F.max("extract_date")).first()[0]
+    root = work_dir(spark, "customer_snapshot")
+    ManagedTable(spark, f"{root}/quarantine").replace(batch["quarantine"])
+    dim = ManagedTable(spark, f"{root}/customer_dim")
+    dim.replace(table(spark, data_dir, "customer_dim").select(*DIM_COLUMNS))
+    present = batch["incoming"].select("customer_id").union(batch["quarantine"].select("customer_id"))
+    new = history.scd2(dim.read(), batch["incoming"], "customer_id", TRACKED, PASSTHROUGH,
+                       f"{day} 00:00:00", present=present)
+    dim.replace(new.select(*DIM_COLUMNS))
+    return dim.read()
+
+
+SCD2_SOFT_CLOSE_SQL = """
+WITH d AS (SELECT DISTINCT trim(customer_id) AS k, name, email, tier, region, phone, signup_date,
+                  credit_limit, active, notes, extract_date FROM customer_extract
+           WHERE extract_date = (SELECT max(extract_date) FROM customer_extract)),
+i AS (SELECT *, CAST(extract_date AS TIMESTAMP) AS r FROM d QUALIFY count(*) OVER (PARTITION BY k) = 1),
+h AS (SELECT * FROM customer_dim WHERE is_current
+      QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY valid_from DESC, scd_id DESC) = 1),
+kept AS (SELECT h.scd_id FROM h JOIN i ON h.customer_id = i.k
+         WHERE (h.name, h.email, h.tier, h.region) IS NOT DISTINCT FROM (i.name, i.email, i.tier, i.region)
+         UNION ALL SELECT h.scd_id FROM h WHERE customer_id IN (SELECT k FROM d)
+                                            AND customer_id NOT IN (SELECT k FROM i)),
+closed AS (SELECT scd_id FROM h WHERE scd_id NOT IN (SELECT scd_id FROM kept))
+SELECT scd_id, customer_id, name, email, tier, region, notes, valid_from,
+       CASE WHEN scd_id IN (SELECT scd_id FROM closed)
+            THEN (SELECT CAST(max(extract_date) AS TIMESTAMP) FROM customer_extract) ELSE valid_to END AS valid_to,
+       is_current AND scd_id NOT IN (SELECT scd_id FROM closed) AS is_current
+FROM customer_dim
+UNION ALL
+SELECT sha256(k || chr(0) || strftime(r, '%Y-%m-%dT%H:%M:%S')), k, i.name, i.email, i.tier, i.region,
+       i.notes, r, TIMESTAMP '9999-12-31 00:00:00', true
+FROM i LEFT JOIN h ON h.customer_id = i.k WHERE h.scd_id IS NULL OR h.scd_id IN (SELECT scd_id FROM closed)"""
+
+
 def scd2_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild history by applying every extract day in date order, one type-2 run per
     day at that day's midnight. The dimension is written after each day with the

@@ -14,6 +14,7 @@ from tests.compare import assert_same, duck
 
 CASES = [
     (c.scd2_load, c.SCD2_LOAD_SQL),
+    (c.scd2_soft_close, c.SCD2_SOFT_CLOSE_SQL),
     (c.surrogate_check, c.SURROGATE_CHECK_SQL),
     (c.upsert_columns, c.UPSERT_COLUMNS_SQL),
     (c.customer_360_scd2, c.CUSTOMER_360_SQL),
@@ -86,3 +87,22 @@ def test_repeated_customer_360_load_adds_no_version(spark, odd_dir):
     once = store.read()
     c.load_customer_360(store, enriched, "2026-07-01 01:00:00")
     assert store.read().exceptAll(once).isEmpty() and once.exceptAll(store.read()).isEmpty()
+
+
+def test_snapshot_closes_missing_keys_once(spark, sf_dir):
+    extract = table(spark, sf_dir, "customer_extract")
+    start, batch = table(spark, sf_dir, "customer_dim"), c.extract_batch(extract)
+    present = extract.where("extract_date = '2026-06-30'").select(F.trim("customer_id").alias("customer_id"))
+    load = lambda dim: history.scd2(dim, batch["incoming"], "customer_id", c.TRACKED, c.PASSTHROUGH,
+                                    "2026-06-30 00:00:00", present=present).select(start.columns)
+    new = load(start)
+    heads = history.current_heads(start, "customer_id").where("_head")
+    missing = heads.join(present, "customer_id", "left_anti")
+    closed = new.join(missing.select("scd_id"), "scd_id")
+    assert closed.count() == missing.count() > 0
+    assert closed.where("is_current or valid_to <> '2026-06-30 00:00:00'").count() == 0
+    # keys with two current rows keep the older one, which a second load then closes
+    single = start.join(start.where("is_current").groupBy("customer_id").count().where("count > 1"),
+                        "customer_id", "left_anti").select(start.columns)
+    once = load(single)
+    assert load(once).exceptAll(once).count() == 0
