@@ -102,15 +102,46 @@ def dq_report(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             .select("rule", "passed", "failed", "unknown", "pass_rate"))
 
 
-def enforce_gate(report: DataFrame) -> list[dict]:
-    """Fail the run when any rule has failed rows; unknown rows never fail it."""
+def enforce_gate(report: DataFrame, min_pass_rate: float | None = None) -> list[dict]:
+    """Fail the run when any rule has failed rows; unknown rows never fail it.
+
+    With ``min_pass_rate`` (0 to 1) a rule fails only if a smaller share of all rows passes it."""
     rows = [r.asDict() for r in report.collect()]
-    failed = [r["rule"] for r in rows if r["failed"] > 0]
+    failed = [r["rule"] for r in rows
+              if (r["failed"] > 0 if min_pass_rate is None
+                  else r["pass_rate"] is not None and r["pass_rate"] < min_pass_rate)]
     if failed:
         raise DataQualityError(failed, rows)
     return rows
 
 
+class RowAssertionError(RuntimeError):
+    """Raised by ``assert_rows``; ``row`` is the first row that breaks the condition."""
+
+    def __init__(self, code: str, message: str, row: dict):
+        super().__init__(f"[{code}] {message}")
+        self.code, self.row = code, row
+
+
+def assert_rows(df: DataFrame, condition: Column, code: str, message: str,
+                order_by: Sequence[str] = ()) -> DataFrame:
+    """Return ``df`` if ``condition`` is true on every row, else stop the run.
+
+    The error reads ``[code] message``, with every ``{column}`` in the message filled from a row
+    that breaks the condition (the first by ``order_by``). Unknown counts as broken."""
+    bad = df.where(~passed(condition))
+    found = (bad.orderBy(*order_by) if order_by else bad).limit(1).collect()
+    if found:
+        row = found[0].asDict()
+        raise RowAssertionError(code, message.format_map(row), row)
+    return df
+
+
+def drift_percent(rows: Column, prior: Column) -> Column:
+    """How far a row count lies from the one before, in percent of it; null without one."""
+    return F.try_divide(F.abs(rows - prior) * 100.0, prior)
+
+
 def validate(df: DataFrame, conditions: Mapping[str, Column], flag: str = "is_valid") -> DataFrame:
     """``is_valid`` = every condition true, else false (never null)."""
     return df.withColumn(flag, passed(all_true(list(conditions.items()))))
@@ -124,7 +155,8 @@ def run_table_tests(df: DataFrame, tests: Sequence[Mapping[str, Any]],
 
     Test types: not_null(columns), accepted_values(column, values),
     unique(columns), relationships(column, to, to_column), freshness(column,
-    max_age_minutes, now), row_count_anomaly(min, max). Row-level tests share
+    max_age_minutes, now), row_count_anomaly(min, max, and prior with
+    max_drift_pct, the largest change against that earlier count). Row-level tests share
     one aggregate pass; unique and relationships need one grouped or anti-join
     pass each. Result: test_id, test_type, severity, violations, ok.
     """
@@ -164,6 +196,9 @@ def run_table_tests(df: DataFrame, tests: Sequence[Mapping[str, Any]],
                 bad = bad + F.when(F.col("_rows") < low, 1).otherwise(0)
             if high is not None:
                 bad = bad + F.when(F.col("_rows") > high, 1).otherwise(0)
+            if t.get("prior") is not None:
+                drift = drift_percent(F.col("_rows"), F.lit(t["prior"]))
+                bad = bad + F.when(drift > t.get("max_drift_pct", 25), 1).otherwise(0)
             one_pass.append(result(t, bad))
         elif kind == "unique":
             repeats = df.groupBy(*t["columns"]).count().filter("count > 1")

@@ -6,13 +6,19 @@ anything that needs the data itself (null counts) is one Spark aggregate.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+if TYPE_CHECKING:
+    from tablework.sources.tables import ManagedTable
+
+LOG = logging.getLogger(__name__)
 POLICIES = ("strict", "add_columns", "compatible", "allow_all_with_warning")
 
 _INT_RANK = {T.ByteType: 1, T.ShortType: 2, T.IntegerType: 3, T.LongType: 4}
@@ -114,6 +120,64 @@ def apply_policy(stored: T.StructType, df: DataFrame,
     return schema, conform(df, schema)
 
 
+# What each policy does with a change: (action, severity).
+REJECT, IGNORE = ("reject", "critical"), ("ignore", "info")
+PREVIEW = {
+    "strict": {"added": REJECT, "dropped": REJECT, "widened": REJECT, "retyped": REJECT,
+               "nullable_changed": ("reject", "warning")},
+    "add_columns": {"added": ("apply_add", "info"), "dropped": REJECT, "widened": REJECT,
+                    "retyped": REJECT, "nullable_changed": IGNORE},
+    "compatible": {"added": ("apply_add", "info"), "dropped": REJECT,
+                   "widened": ("apply_widen", "info"), "retyped": REJECT, "nullable_changed": IGNORE},
+    "allow_all_with_warning": {"added": ("apply_add", "info"), "dropped": ("apply_force", "warning"),
+                               "widened": ("apply_widen", "warning"),
+                               "retyped": ("apply_force", "warning"), "nullable_changed": IGNORE},
+}
+WIDENINGS = {(T.IntegerType, T.LongType), (T.FloatType, T.DoubleType)}
+
+
+def preview_policies(stored: T.StructType, df: DataFrame, policies: Sequence[str] = POLICIES
+                     ) -> list[tuple[str, str, str, str, str, bool]]:
+    """What a write of ``df`` to a table with schema ``stored`` would do under each policy.
+
+    One entry per policy and change: policy, column, change, action, severity, and whether the
+    policy accepts the write as a whole. A column that may not be null in the table changes its
+    nullability if the rows hold nulls; those columns are counted in one pass."""
+    changes = diff_schemas(stored, df.schema)
+    old = {f.name.lower(): f for f in stored.fields}
+    new = {f.name.lower(): f for f in df.schema.fields}
+    required = [f.name for k, f in old.items() if not f.nullable and k in new]
+    if required:
+        nulls = df.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in required]).first()
+        changes += [SchemaChange(c, "nullable_changed", "not null", "null") for c in required if nulls[c]]
+    out = []
+    for policy in policies:
+        steps = []
+        for change in changes:
+            key, kind = change.column.lower(), change.kind
+            if kind == "type_changed":
+                pair = type(old[key].dataType), type(new[key].dataType)
+                kind = "widened" if pair in WIDENINGS else "retyped"
+            steps.append((change.column, change.kind, *PREVIEW[policy][kind]))
+        accepted = all(action != "reject" for _, _, action, _ in steps)
+        out += [(policy, *step, accepted) for step in steps]
+    return out
+
+
+def write_under_policy(table: ManagedTable, df: DataFrame, policy: str) -> int:
+    """Append to a managed table if the policy accepts every change; log its warnings.
+
+    A rejected write raises ``SchemaPolicyError`` before anything is written."""
+    steps = preview_policies(table.schema(), df, [policy])
+    refused = [f"{column} {change}" for _, column, change, action, _, _ in steps if action == "reject"]
+    if refused:
+        raise SchemaPolicyError(f"schema policy {policy} rejected the write: " + "; ".join(refused))
+    for _, column, change, action, severity, _ in steps:
+        if severity == "warning":
+            LOG.warning("%s: column %s %s, %s", table.path, column, change, action)
+    return table.append(df, "allow_all_with_warning")
+
+
 def contract_check(df: DataFrame, expected: Sequence[tuple[str, str, bool]]) -> DataFrame:
     """Compare a DataFrame with a declared contract of (name, type, nullable).
 
