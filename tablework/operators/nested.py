@@ -83,6 +83,17 @@ def melt_repeating(df: DataFrame, ids: Sequence[str], members: Column,
     return ex.groupBy(*ids, F.col("_n").cast("int").alias(index_col)).agg(*aggs)
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether a text is one JSON object and nothing else; never null.
+
+    Spark's parser stops after the first value. Put inside another object, a value followed by
+    anything else breaks that object or adds keys to it."""
+    inside = F.concat(F.lit('{"v":'), text, F.lit(',"end":1}'))
+    keys = F.array_sort(F.json_object_keys(inside))
+    value = F.schema_of_variant(F.try_variant_get(F.try_parse_json(inside), "$.v", "variant"))
+    return F.coalesce((keys == F.array(F.lit("end"), F.lit("v"))) & value.startswith("OBJECT"), F.lit(False))
+
+
 def json_top_level_keys(df: DataFrame, json_col: str, group_col: str,
                         max_keys: int = 50) -> DataFrame:
     """Distinct top-level member names of JSON object texts per group, the first
@@ -103,6 +114,39 @@ def variant_schema(df: DataFrame, column: str) -> T.DataType:
     return T._parse_datatype_string(re.sub(r"\bOBJECT<", "STRUCT<", ddl))
 
 
+def paths_with_nulls(df: DataFrame, column: str, schema: T.StructType) -> set[str]:
+    """Nested paths of a Variant column that are missing or null in some row.
+
+    Paths are dotted; ``[]`` stands for the elements of an array, which count one by one. An empty
+    array has none, so its fields lack nothing. A field of a missing object is missing. All
+    paths are counted in one pass, without exploding rows."""
+    def texts(kind: T.DataType) -> T.DataType:
+        if isinstance(kind, T.StructType):
+            return T.StructType([T.StructField(f.name, texts(f.dataType)) for f in kind.fields])
+        return T.ArrayType(texts(kind.elementType)) if isinstance(kind, T.ArrayType) else T.StringType()
+
+    field = lambda name: lambda x: x[name]
+    missing: dict[str, Column] = {}
+
+    def walk(values: Column, kind: T.DataType, path: str) -> None:
+        """``values`` is an array of everything that stands at ``path`` in one row."""
+        if isinstance(kind, T.ArrayType):
+            walk(F.flatten(F.filter(values, lambda x: x.isNotNull())), kind.elementType, f"{path}[]")
+        elif isinstance(kind, T.StructType):
+            for f in kind.fields:
+                inner = F.transform(values, field(f.name))
+                at = f"{path}.{f.name}" if path else f.name
+                missing[at] = F.size(F.filter(inner, lambda x: x.isNull()))
+                walk(inner, f.dataType, at)
+
+    typed = df.select(F.array(F.try_variant_get(column, "$", texts(schema).simpleString())).alias("v"))
+    walk(F.col("v"), schema, "")
+    if not missing:
+        return set()
+    counts = typed.agg(*[F.sum(c) for c in missing.values()]).first()
+    return {path for path, n in zip(missing, counts, strict=True) if n}
+
+
 def normalize_json(df: DataFrame, column: str, id_cols: Sequence[str], name: str = "root",
                    schema: T.DataType | None = None) -> dict[str, DataFrame]:
     """Normalise a Variant column of JSON objects into linked tables.

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tablework.functions.columns import iso_to_ntz, seconds_to_ntz
 from tablework.operators import nested
-from tablework.operators.schema import flatten_paths, schema_drift
+from tablework.operators.schema import schema_drift
 from tablework.plans.common import table
 from tablework.session import work_dir
 from tablework.sources.kafka import variant_text
@@ -198,8 +198,8 @@ WHERE sku IS NOT NULL OR qty IS NOT NULL OR price IS NOT NULL"""
 def top_level_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level keys of object bodies per endpoint, each extracted as text (long form)."""
     r = (table(spark, data_dir, "api_responses")
-         .withColumn("m", F.from_json("body", "map<string,string>"))
-         .filter(F.col("m").isNotNull() & F.ltrim("body").startswith("{")))
+         .filter(nested.is_json_object(F.col("body")))
+         .withColumn("m", F.from_json("body", "map<string,string>")))
     keys = nested.json_top_level_keys(r, "body", "endpoint", 50)
     # at most 50 keys per endpoint, so the key list is small by construction
     return (r.join(F.broadcast(keys), "endpoint")
@@ -234,29 +234,22 @@ def schema_drift_by_month(spark: SparkSession, data_dir: str, old_month: str = "
 
 def _inferred(items: DataFrame) -> T.StructType:
     """Inferred item schema with nullability measured: a field is nullable when some
-    item lacks it or holds null (one aggregate over the items)."""
+    item, or some element of an array, lacks it or holds null."""
     st = nested.variant_schema(items, "item")
     if not isinstance(st, T.StructType):
         return T.StructType([])
-    paths = [p for p in flatten_paths(st) if "[]" not in p]
-    if not paths:
-        return st
-    aggs = [F.count_if(F.try_variant_get("item", "$." + p, "variant").isNull()
-                       | (F.schema_of_variant(F.try_variant_get("item", "$." + p, "variant")) == "VOID"))
-            .alias(f"n{i}") for i, p in enumerate(paths)]
-    counts = items.agg(*aggs).first()
-    nullable = {p: counts[f"n{i}"] > 0 for i, p in enumerate(paths)}
-    return _with_nullability(st, "", nullable)
-
-
-def _with_nullability(st: T.StructType, prefix: str, nullable: dict[str, bool]) -> T.StructType:
+    return _with_nullability(st, "", nested.paths_with_nulls(items, "item", st))
+
+
+def _with_nullability(kind: T.DataType, path: str, nullable: set[str]) -> T.DataType:
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_with_nullability(kind.elementType, f"{path}[]", nullable))
+    if not isinstance(kind, T.StructType):
+        return kind
     fields = []
-    for f in st.fields:
-        p = f"{prefix}.{f.name}" if prefix else f.name
-        dt = f.dataType
-        if isinstance(dt, T.StructType):
-            dt = _with_nullability(dt, p, nullable)
-        fields.append(T.StructField(f.name, dt, nullable.get(p, True)))
+    for f in kind.fields:
+        at = f"{path}.{f.name}" if path else f.name
+        fields.append(T.StructField(f.name, _with_nullability(f.dataType, at, nullable), at in nullable))
     return T.StructType(fields)
 
 

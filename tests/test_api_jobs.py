@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
+from tablework.operators import nested
 from tablework.plans import api
 from tests.compare import assert_same, duck
 
@@ -57,6 +62,54 @@ def test_top_level_keys(spark, sf_dir):
 def test_unfixed_outputs_run(spark, sf_dir):
     t = {r.table_name: r.rows for r in api.normalize_tables(spark, sf_dir).collect()}
     assert t["invoice"] > 0 and t["invoice_lines"] > 0
-    assert api.schema_drift_by_month(spark, sf_dir).count() >= 0
     s = {r.column_name: r for r in api.schema_suggest(spark, sf_dir).collect()}
     assert s["id"].data_type == "string" and s["number"].data_type in ("int", "bigint")
+
+
+def responses(spark, folder, rows):
+    """A table of made-up API responses: (month, body)."""
+    spark.createDataFrame(
+        [(i, "/v2/invoices", 200, f"{month}-05 00:00:00", body) for i, (month, body) in enumerate(rows)],
+        "response_id long, endpoint string, http_status int, fetched_at string, body string") \
+        .withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz")) \
+        .write.parquet(f"{folder}/api_responses.parquet")
+    return str(folder)
+
+
+def invoices(*items):
+    return json.dumps({"data": {"items": list(items)}, "meta": {"page": 1}})
+
+
+def test_drift_inside_arrays(spark, tmp_path):
+    line = {"sku": "a", "qty": 1, "discount": 0.5, "tags": [{"k": "x"}]}
+    old = {"id": "1", "customer": {"name": "A"}, "lines": [line, line], "total": 5}
+    new = {"id": "2", "customer": {"name": None}, "total": "5", "note": "n",
+           "lines": [line, {**line, "discount": None, "tags": [{"k": "x"}, {}]}, {"sku": "b", "discount": 1.5, "tags": []}]}
+    folder = responses(spark, tmp_path, [("2026-01", invoices(old, {**old, "lines": []})), ("2026-06", invoices(old, new))])
+    got = {(r.path, r.change): (r.severity, r.new_type) for r in api.schema_drift_by_month(spark, folder).collect()}
+    became = ("warning", "nullable")
+    assert {k: v for k, v in got.items() if k[1] == "NULLABILITY_CHANGED"} == {
+        (p, "NULLABILITY_CHANGED"): became for p in (
+            "customer.name", "lines[].discount", "lines[].qty", "lines[].tags[].k")}
+    assert got["note", "ADDED"] == ("info", "string") and got["total", "TYPE_CHANGED"][0] == "breaking"
+
+
+def test_top_level_keys_need_whole_objects(spark, tmp_path):
+    bodies = ['{"a": 1} x', '\n{"b": 2}', "[1]", '"c"', "", '{"a": {"d": [1]}, "e": null}', '{"f": 1']
+    folder = responses(spark, tmp_path, [("2026-01", b) for b in bodies])
+    got = {(r.response_id, r.key): r.value_text for r in api.top_level_keys(spark, folder).collect()}
+    assert got.pop((5, "a")).replace(" ", "") == '{"d":[1]}'
+    assert got == {(1, "a"): None, (1, "b"): "2", (1, "e"): None, (5, "b"): None, (5, "e"): None}
+
+
+def test_normalized_tables_are_linked(spark, sf_dir):
+    tables = nested.normalize_json(api.invoice_items(spark, sf_dir), "item", ["response_id", "item_index"], name="invoice")
+    parent, lines = tables["invoice"], tables["invoice_lines"]
+    assert parent.count() == parent.select("_row_id").distinct().count() == api.invoice_items(spark, sf_dir).count()
+    assert lines.count() == lines.select("_row_id").distinct().count()
+    linked = lines.join(parent.select(F.col("_row_id").alias("_parent_id"), "response_id", "item_index"), "_parent_id")
+    got = Counter((r.response_id, r.item_index, r.sku) for r in linked.collect())
+    want = Counter()
+    for r in api.invoice_items(spark, sf_dir).select("response_id", "item_index", F.to_json("item").alias("j")).collect():
+        want.update((r.response_id, r.item_index, line.get("sku")) for line in json.loads(r.j).get("lines") or [])
+    assert got == want and len(got) > 0
