@@ -16,18 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablework.llm.shingles import mix
+from tablework.llm.shingles import mix, prefix_hash, window_hash
 from tablework.llm.staging import staged
-from tablework.llm.word_features import ALPHANUMERIC, Words, crc32_more, word_slices
+from tablework.llm.word_features import ALPHANUMERIC, Words, word_slices
 from tablework.session import ship_package
 
-BITS, STEM_BYTES = 20, 4
+BITS, STEM_BYTES, SLICE_BYTES = 20, 4, 1 << 20
 #: Feature of every text; its weight is the model's intercept.
 ALWAYS = 1 << BITS
 SHARDS, EPOCHS = 16, 8
 RATE, L1 = 1.0, 5.0
-#: Features of fewer labelled texts teach nothing about other texts.
-LEAST_TEXTS = 4
 #: Toxic texts are rare; a missed one counts as much as so many false alarms.
 TOXIC_WEIGHT = 3.0
 _KINDS = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
@@ -38,10 +36,9 @@ def features(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
     The first bytes let the forms of one word share what is known of them.
     """
-    none = np.zeros(len(words.start), np.uint32)
-    word = crc32_more(none, words.data, words.start, words.end).astype(np.uint64)
-    stem = crc32_more(none, words.data, words.start,
-                      np.minimum(words.end, words.start + STEM_BYTES)).astype(np.uint64)
+    prefix = prefix_hash(words.data)
+    word = window_hash(prefix, words.start, words.end)
+    stem = window_hash(prefix, words.start, np.minimum(words.end, words.start + STEM_BYTES))
     rows, hashes = [words.row, words.row], [mix(word + _KINDS[0]), mix(stem + _KINDS[1])]
     for gap in (1, 2):
         i = np.arange(max(len(word) - gap, 0))
@@ -55,7 +52,7 @@ def features(words: Words) -> tuple[np.ndarray, np.ndarray]:
 def text_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct (row, feature) pairs of a text column, sorted."""
     found = [np.arange(len(column)) << (BITS + 1) | ALWAYS]
-    for words in word_slices(column, ALPHANUMERIC, overlap=2):
+    for words in word_slices(column, ALPHANUMERIC, 2, SLICE_BYTES):
         row, feature = features(words)
         found.append(np.unique(row << (BITS + 1) | feature))
     pairs = np.unique(np.concatenate(found))
@@ -84,6 +81,19 @@ def learn(texts: list[np.ndarray], toxic: list[int], z: np.ndarray, n: np.ndarra
         n[feature] = new_n
 
 
+def telling(feature: np.ndarray, n: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Features whose share of toxic texts differs from that of all texts, and the intercept.
+
+    For each feature this sums the first steps of a model that knows only the overall share.
+    What stays within twice the L1 penalty would hardly ever get a weight.
+    """
+    everywhere = feature == ALWAYS
+    bad, good = toxic[everywhere].sum() * TOXIC_WEIGHT, (n - toxic)[everywhere].sum()
+    guess = bad / max(bad + good, 1)
+    pull = TOXIC_WEIGHT * (1 - guess) * toxic - guess * (n - toxic)
+    return feature[everywhere | (np.abs(pull) > 2 * L1)]
+
+
 def labelled_shards(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
     """One row per shard: ``toxic`` and ``size`` per text, and the ``features`` of all in turn.
 
@@ -99,11 +109,13 @@ def labelled_shards(docs: DataFrame, labels: DataFrame, max_labels: int) -> Data
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, feature = text_features(batch.column(3))
-            ends = np.searchsorted(row, np.arange(len(batch) + 1)).astype(np.int32)
-            lists = pa.ListArray.from_arrays(ends, pa.array(feature, pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], lists],
-                                             ["shard", "place", "toxic", "features"])
+            for first in range(0, len(batch), 500):
+                part = batch.slice(first, 500)
+                row, feature = text_features(part.column(3))
+                ends = np.searchsorted(row, np.arange(len(part) + 1)).astype(np.int32)
+                lists = pa.ListArray.from_arrays(ends, pa.array(feature, pa.int32()))
+                yield pa.RecordBatch.from_arrays([*part.columns[:3], lists],
+                                                 ["shard", "place", "toxic", "features"])
 
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("place")
@@ -126,17 +138,20 @@ def fit(docs: DataFrame, labels: DataFrame, max_labels: int = 40_000
     shards = labelled_shards(docs, labels, max_labels)
 
     def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(ALWAYS + 1, np.int64)
+        total, bad = np.zeros(ALWAYS + 1, np.int64), np.zeros(ALWAYS + 1, np.int64)
         for batch in batches:
-            total += np.bincount(batch.column(0).flatten().to_numpy(), minlength=len(total))
+            for i in range(len(batch)):
+                toxic, size, feature = (c[i].values.to_numpy() for c in batch.columns)
+                total += np.bincount(feature, minlength=len(total))
+                bad += np.bincount(feature[np.repeat(toxic, size) == 1], minlength=len(total))
         seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["feature", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int32)) for c in (
+            seen, total[seen], bad[seen])], ["feature", "n", "toxic"])
 
-    common = (shards.select("features").mapInArrow(presence, "feature long, n long")
-              .groupBy("feature").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_TEXTS)
-              .select("feature").toArrow().column(0).to_numpy())  # at most 2**BITS + 1 rows
+    counts = (shards.mapInArrow(presence, "feature int, n int, toxic int").groupBy("feature")
+              .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).toArrow())  # <= 2**BITS + 1
     usable = np.zeros(ALWAYS + 1, bool)
-    usable[common] = True
+    usable[telling(*(c.to_numpy() for c in counts.columns))] = True
     usable = spark.sparkContext.broadcast(usable)
     z, n = np.zeros(ALWAYS + 1), np.zeros(ALWAYS + 1)
     for epoch in range(EPOCHS):
@@ -195,7 +210,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 40_000) -> Da
         weight[used] = values
         for batch in batches:
             hits = [np.arange(len(batch)) << (BITS + 1) | ALWAYS]
-            for words in word_slices(batch.column(2), ALPHANUMERIC, overlap=2):
+            for words in word_slices(batch.column(2), ALPHANUMERIC, 2, SLICE_BYTES):
                 row, feature = features(words)
                 known = weight[feature] != 0
                 hits.append(row[known] << (BITS + 1) | feature[known])
