@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,14 @@ def tokenizer(name: str) -> str:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret behind all surrogates; a deployment sets it in the session."""
-    return spark.conf.get("spark.tablework.surrogateKey", "replace this key")
+    """The secret behind all surrogates, from ``spark.tablework.surrogateKey``.
+
+    A session without one gets a random key of its own: nobody can trace its surrogates, but they
+    differ from those of other sessions."""
+    name = "spark.tablework.surrogateKey"
+    if not spark.conf.get(name, None):
+        spark.conf.set(name, secrets.token_hex(32))
+    return spark.conf.get(name)
 
 
 def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
