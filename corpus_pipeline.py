@@ -20,45 +20,59 @@ from tablework.session import work_dir
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """Add ``key``, a hash of id and text: ids may be missing or shared by different texts."""
-    return docs.withColumn("key", F.xxhash64("doc_id", F.isnull("doc_id"),
-                                             "text", F.isnull("text")))
+    """``row`` (all columns), ``key``, ``text`` and ``source`` of every document.
+
+    The key is a hash of id and text: ids may be missing or shared by different texts. Inside
+    ``row`` no column can clash with those that a stage adds."""
+    key = F.xxhash64("doc_id", F.isnull("doc_id"), "text", F.isnull("text"))
+    return docs.select(F.struct("*").alias("row"), key.alias("key"), "text", "source")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that resemble labelled good ones."""
-    labels = (keyed(docs).select("doc_id", "key").join(table(spark, data_dir, "labels"), "doc_id")
+    """Keep the documents that resemble labelled good ones.
+
+    Null and empty texts stay, equal rows share one fate, and other columns pass unchanged."""
+    rows = keyed(docs)
+    labels = (rows.select("row.doc_id", "key").join(table(spark, data_dir, "labels"), "doc_id")
               .select(F.col("key").alias("doc_id"), "quality", "toxic"))
-    drawn = resample(keyed(docs).select(F.col("key").alias("doc_id"), "text"), labels)
+    drawn = resample(rows.select(F.col("key").alias("doc_id"), "text"), labels)
     rejected = drawn.where("not kept").select(F.col("doc_id").alias("key")).distinct()
-    return keyed(docs).join(rejected, "key", "left_anti").select(docs.columns)
+    return rows.join(rejected, "key", "left_anti").select("row.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of every near-duplicate group, and one of equal rows."""
-    groups = near_duplicates(keyed(docs), id_col="key")
+    """Keep one document of every near-duplicate group, and one of rows with equal id and text.
+
+    Texts without words are no copies of each other. Other columns pass unchanged."""
+    rows = keyed(docs)
+    groups = near_duplicates(rows.select("key", "text"), id_col="key")
     copies = groups.where("not kept").select(F.col("doc_id").alias("key")).distinct()
-    return (keyed(docs).join(copies, "key", "left_anti").dropDuplicates(["key"])
-            .select(docs.columns))
+    return rows.join(copies, "key", "left_anti").dropDuplicates(["key"]).select("row.*")
 
 
 def anonymous_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by surrogates."""
-    return (replace_personal_data(docs, surrogate_key(spark))
-            .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
+    """Replace personal data by surrogates and count ``n_chars`` anew.
+
+    Null texts stay null. All rows stay, and other columns pass unchanged."""
+    others = F.struct(*[f"`{c}`" for c in docs.columns if c != "text"])
+    clean = replace_personal_data(docs.select(others.alias("row"), "text"), surrogate_key(spark))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return clean.select(*[(new[c] if c in new else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights.
 
-    A document that the mix takes in part stays whole if that is at least half of it.
+    A document that the mix takes in part stays whole if that is at least half of it. Texts without
+    words are left out. A missing source is one of its own. Rows with equal id and text are taken
+    alike. Other columns pass unchanged.
     """
-    mix = mix_sources(keyed(docs), id_col="key")
+    rows = keyed(docs)
+    mix = mix_sources(rows.select("key", "text", "source"), id_col="key")
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
-    chosen = mix.where("size > 0").select(F.col("doc_id").alias("key"), copies.alias("copies"))
-    return (keyed(docs).join(chosen.where("copies > 0"), "key")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(docs.columns))
+    chosen = mix.where("size > 0").groupBy(F.col("doc_id").alias("key")).agg(F.max(copies).alias("copies"))
+    return (rows.join(chosen.where("copies > 0"), "key")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
