@@ -184,7 +184,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = 1e-6,
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
     links = meetings.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
-    groups = connected_components(links, "a", "b")
+    # texts of one id belong together, and so do the classes that hold them
+    several = usable.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    versions = (usable.join(several, "doc_id").select(F.col("doc_id").alias("id"), "print_a", "print_b")
+                .join(classes.select("print_a", "print_b", "doc_id"), ["print_a", "print_b"]))
+    first = versions.groupBy("id").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+    bridges = versions.join(first.where("a <> b"), "id").where("doc_id <> a").select("a", F.col("doc_id").alias("b"))
+    groups = connected_components(links.union(bridges), "a", "b")
     # classes of one row outside all links keep their own id and need no entry
     named = (classes.join(groups, classes["doc_id"] == groups["node"], "left")
              .where("copies > 1 or node is not null")

@@ -184,6 +184,20 @@ def test_near_duplicates_equal_brute_force(docs, monkeypatch):
                 assert r.kept == (r.doc_id == r.component_id)
 
 
+def test_versions_of_one_document_join_their_groups(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(60)) for w in ("sun", "rain", "wind"))
+    rows = [(3, one), (5, one), (5, two), (9, two + " end"), (11, two), (7, three), (12, three), (12, one + " x")]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.doc_id, r.component_id) for r in got.collect()} == {(i, 3) for i in (3, 5, 7, 9, 11, 12)}
+
+
+def test_minima_of_unrelated_long_texts_differ():
+    rng = np.random.default_rng(1)
+    sets = [np.unique(rng.integers(0, 2**64, 300_000, np.uint64)) for _ in range(2)]
+    low = near_duplicates.signatures(sets).astype(np.uint16)
+    assert (low[0] == low[1]).mean() < 0.05
+
+
 @pytest.mark.parametrize("large", [20_000, 1])
 def test_repeats_equal_brute_force(docs, large):
     texts = [t.encode() for _, t in texts_of(docs)]
