@@ -20,12 +20,12 @@ from tablework.session import work_dir
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """``row`` (all columns), ``key``, ``text`` and ``source`` of every document.
+    """``row`` (all columns), ``key`` and ``text`` of every document.
 
     The key is a hash of id and text: ids may be missing or shared by different texts. Inside
     ``row`` no column can clash with those that a stage adds."""
     key = F.xxhash64("doc_id", F.isnull("doc_id"), "text", F.isnull("text"))
-    return docs.select(F.struct("*").alias("row"), key.alias("key"), "text", "source")
+    return docs.select(F.struct("*").alias("row"), key.alias("key"), "text")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     alike. Other columns pass unchanged.
     """
     rows = keyed(docs)
-    mix = mix_sources(rows.select("key", "text", "source"), id_col="key")
+    mix = mix_sources(rows.select("key", "text", "row.source"), id_col="key")
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
     chosen = mix.where("size > 0").groupBy(F.col("doc_id").alias("key")).agg(F.max(copies).alias("copies"))
     return (rows.join(chosen.where("copies > 0"), "key")
