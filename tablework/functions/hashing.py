@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,15 @@ def scd_surrogate_key(key: str | Column, valid_from: str | Column) -> Column:
     return sha256_hex(key, iso_seconds_text(valid_from))
 
 
+def row_fingerprint(columns: Sequence[str]) -> Column:
+    """128 bits that are equal for equal rows, nulls included, and differ for others.
+
+    For comparing wide rows by key: a shuffle then moves 16 bytes a row instead of its values."""
+    # a null leaves xxhash64 unchanged, so the places of nulls are hashed as well
+    values = [*map(F.col, columns), *[F.isnull(c) for c in columns]]
+    return F.struct(F.xxhash64(F.lit(1), *values).alias("a"), F.xxhash64(F.lit(2), *values).alias("b"))
+
+
 def template_key(template: str, df_columns: list[str]) -> Column:
     """Render a ``{col}`` template per row (missing or null columns as "") and hash it.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablework.functions.columns import is_truthy
+from tablework.functions.hashing import row_fingerprint
 from tablework.operators import incremental, ordering
 from tablework.plans.common import LATEST_ORDERS_SQL, ORDER_COLUMNS, TRUTHY_SQL, table
 from tablework.session import work_dir
@@ -300,23 +301,33 @@ QUALIFY row_number() OVER (PARTITION BY key_hash ORDER BY updated_at DESC) = 1""
 ROUND_TRIP_FORMATS = ("csv", "json", "parquet", "orc", "xml")
 
 
+def compare_rows(left: DataFrame, right: DataFrame) -> DataFrame:
+    """One row: the number of rows on each side (``left``, ``right``) and ``mismatched``, the
+    size of the multiset difference in both directions. Columns are compared by position."""
+    side = lambda df, n: df.select(row_fingerprint(df.columns).alias("row"), F.lit(n).alias("n"))
+    return (side(left, 1).union(side(right, -1)).groupBy("row")
+            .agg(F.count_if(F.col("n") > 0).alias("l"), F.count_if(F.col("n") < 0).alias("r"))
+            .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name) for c, name in (
+                (F.col("l"), "left"), (F.col("r"), "right"), (F.abs(F.col("l") - F.col("r")), "mismatched"))]))
+
+
 def file_format_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feed in each file format, read it back with the declared schema and
-    count rows that do not survive (multiset difference in both directions)."""
+    count rows that do not survive (multiset difference in both directions).
+    Text formats are written with gzip, which makes them about a tenth as large."""
     raw = table(spark, data_dir, "shop_orders")
     schema = raw.schema
     root = work_dir(spark, "orders_formats")
-    written = raw.count()
     rows = []
     for fmt in ROUND_TRIP_FORMATS:
         path = f"{root}/{fmt}"
-        files.write_file(raw, path, fmt, row_tag="order")
+        text = fmt in ("csv", "json", "xml")
+        files.write_file(raw, path, fmt, row_tag="order", compression="gzip" if text else None)
         back = files.read_file(spark, path, fmt, schema=schema, row_tag="order")
         a, b = raw, back
         if fmt in ("csv", "xml"):
             a, b = files.blank_as_null(a), files.blank_as_null(b)
-        mismatched = a.exceptAll(b).count() + b.exceptAll(a).count()
-        rows.append((fmt, written, back.count(), mismatched))
+        rows.append((fmt, *compare_rows(a, b).first()))
     return spark.createDataFrame(
         rows, T.StructType([T.StructField("format", T.StringType()),
                             T.StructField("rows_written", T.LongType()),

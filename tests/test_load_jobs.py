@@ -49,6 +49,24 @@ def test_round_trip_formats_lose_nothing(spark, odd_dir):
         assert out[fmt]["mismatched"] == 0, fmt
 
 
+def test_round_trip_text_files_are_compressed(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(ld, "work_dir", lambda *_: str(tmp_path))
+    ld.file_format_round_trip(spark, odd_dir)
+    for fmt in ("csv", "json", "xml"):
+        parts = list((tmp_path / fmt).glob("part-*"))
+        assert parts and all(p.suffix == ".gz" for p in parts), fmt
+
+
+def test_compare_rows_counts_the_multiset_difference(spark):
+    # made-up rows: a copy too many, a null that moved to the next column, a changed value
+    shape = "a string, b string, n double"
+    left = spark.createDataFrame([("x", None, 1.0), ("x", None, 1.0), ("y", "z", 0.0), (None, None, None)], shape)
+    right = spark.createDataFrame([("x", None, 1.0), (None, "x", 1.0), ("y", "z", -0.0), (None, None, 2.0)], shape)
+    want = left.exceptAll(right).count() + right.exceptAll(left).count()
+    assert tuple(ld.compare_rows(left, right).first()) == (4, 4, want) and want == 4
+    assert tuple(ld.compare_rows(left.limit(0), right.limit(0)).first()) == (0, 0, 0)
+
+
 def test_sync_second_run_reads_nothing(spark, sf_dir):
     from tablework.operators.incremental import CursorStore
 
