@@ -105,6 +105,19 @@ def test_similarity_blocks_bound_both_sides(spark):
     assert {(r.query_id, r["rank"], r.neighbor_id) for r in got} == want and len(got) == 1000
 
 
+def test_similarity_over_texts_equals_that_over_their_vectors(spark):
+    from tablework.operators.vectors import blocked_top_k, hash_embedding, hash_vectors
+
+    texts = spark.createDataFrame([(i, f"made-up message {i % 90}" if i else None) for i in range(120)],
+                                  "id long, text string")
+    stored = texts.select("id", hash_embedding(F.col("text")).alias("vec"))
+    want = blocked_top_k(stored.where("id < 50"), stored, 5, chunk_rows=30).collect()
+    got = blocked_top_k(texts.where("id < 50"), texts, 5, chunk_rows=30, embed=hash_vectors)
+    key = lambda r: (r.query_id, r["rank"])
+    rows = lambda found: [(*key(r), r.neighbor_id, round(r.score, 12)) for r in sorted(found, key=key)]
+    assert rows(got.collect()) == rows(want) and len(want) == 250
+
+
 def test_row_level_table_tests_share_one_scan(spark, odd_dir):
     from tablework.operators.quality import run_table_tests
     from tablework.plans.common import table
