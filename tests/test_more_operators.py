@@ -118,6 +118,16 @@ def test_similarity_over_texts_equals_that_over_their_vectors(spark):
     assert rows(got.collect()) == rows(want) and len(want) == 250
 
 
+def test_similarity_by_cells_over_texts_is_exact_when_all_cells_are_searched(spark):
+    from tablework.operators.vectors import blocked_top_k, hash_vectors, ivf_top_k
+
+    texts = spark.createDataFrame([(i, f"made-up message {i}") for i in range(120)], "id long, text string")
+    near = lambda found: {(r.query_id, r["rank"], r.neighbor_id) for r in found.collect()}
+    some = texts.where("id < 50")
+    got = near(ivf_top_k(some, texts, 5, n_cells=4, n_probe=4, embed=hash_vectors))
+    assert got == near(blocked_top_k(some, texts, 5, embed=hash_vectors)) and len(got) == 250
+
+
 def test_row_level_table_tests_share_one_scan(spark, odd_dir):
     from tablework.operators.quality import run_table_tests
     from tablework.plans.common import table
