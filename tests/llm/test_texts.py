@@ -219,6 +219,16 @@ def test_repeats_equal_brute_force(docs, large):
     assert Counter((r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got) == want
 
 
+def test_regions_of_one_common_lead_stay_spread_over_tasks(spark):
+    regions = spark.range(0, 800, 1, 8).selectExpr("if(id % 10 = 0, id, -1) AS lead", "id AS region")
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(broadcast, "-1")  # as for tables too large to broadcast
+    marked = repeated_passages.mark_large(regions, 700).withColumn("task", F.spark_partition_id()).collect()
+    spark.conf.unset(broadcast)
+    assert Counter((r.lead == -1, r.large) for r in marked) == {(True, True): 720, (False, False): 80}
+    assert set(Counter(r.task for r in marked if r.large).values()) == {90}
+
+
 def test_surrogates_keep_format_and_identity(spark):
     # Invented personal data.
     text = ("Mail Ann.b@mail5.example.com, +1 (323) 555-9830, 8.196.197.208, 4111 1111 1111 1111, "
