@@ -6,17 +6,20 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tablework.llm import (chat, mixing, near_duplicates, packing, quality, repeated_passages,
                            surrogates, tokens)
+from tablework.llm.shingles import text_blocks
 
 DOCS = "doc_id long, text string, source string, size long"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -284,6 +287,20 @@ def test_resampling_keeps_clean_texts_of_any_length(spark):
     assert sum(got[i] == (i % 4 > 0) for i in range(2000)) > 1960
 
 
+def test_scoring_many_texts_takes_little_memory():
+    word = [f"w{i:05}" for i in range(50_000)]
+    rng, counts = random.Random(4), np.ones(1 << quality.BITS, np.int64) * 100
+    texts = pa.array([" ".join(rng.choices(word, k=300)) for _ in range(4000)])  # 8 MB
+    tracemalloc.start()
+    for _, data, offsets in text_blocks(texts):
+        weights = quality.log_weights(*quality.features(data, offsets), np.zeros(len(offsets) - 1, bool),
+                                      counts, counts)
+        assert len(weights) == len(offsets) - 1
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6
+
+
 def test_texts_that_share_an_id_stay(spark):
     one, two, three = (" ".join(f"{w}{i}" for i in range(50)) for w in ("sun", "rain", "wind"))
     rows = [(1, one), (1, two), (2, one), (2, three), (2, three), (42, "four"), (None, None)]
