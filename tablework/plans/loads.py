@@ -6,6 +6,7 @@ checkpoint folder; each run of a job gets its own folder."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -301,14 +302,22 @@ QUALIFY row_number() OVER (PARTITION BY key_hash ORDER BY updated_at DESC) = 1""
 ROUND_TRIP_FORMATS = ("csv", "json", "parquet", "orc", "xml")
 
 
-def compare_rows(left: DataFrame, right: DataFrame) -> DataFrame:
-    """One row: the number of rows on each side (``left``, ``right``) and ``mismatched``, the
-    size of the multiset difference in both directions. Columns are compared by position."""
-    side = lambda df, n: df.select(row_fingerprint(df.columns).alias("row"), F.lit(n).alias("n"))
-    return (side(left, 1).union(side(right, -1)).groupBy("row")
-            .agg(F.count_if(F.col("n") > 0).alias("l"), F.count_if(F.col("n") < 0).alias("r"))
-            .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name) for c, name in (
-                (F.col("l"), "left"), (F.col("r"), "right"), (F.abs(F.col("l") - F.col("r")), "mismatched"))]))
+def compare_rows(left: DataFrame, *rights: DataFrame) -> DataFrame:
+    """One row for each of ``rights``, in their order: the number of rows on each side (``left``,
+    ``right``) and ``mismatched``, the size of the multiset difference in both directions.
+    Columns are compared by position. Every side is read once, ``left`` too."""
+    sides = [df.select(row_fingerprint(df.columns).alias("row"), F.lit(i).alias("side")).select("row.*", "side")
+             for i, df in enumerate((left, *rights))]
+    counts = reduce(DataFrame.union, sides).groupBy("a", "b").agg(
+        *[F.count_if(F.col("side") == i).alias(f"n{i}") for i in range(len(sides))])
+
+    def total(count):
+        return F.coalesce(F.sum(count), F.lit(0))
+
+    return counts.agg(F.array(*[
+        F.struct(total(F.col("n0")).alias("left"), total(F.col(f"n{i}")).alias("right"),
+                 total(F.abs(F.col("n0") - F.col(f"n{i}"))).alias("mismatched"))
+        for i in range(1, len(sides))]).alias("found")).select(F.inline("found"))
 
 
 def file_format_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,16 +327,20 @@ def file_format_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = table(spark, data_dir, "shop_orders")
     schema = raw.schema
     root = work_dir(spark, "orders_formats")
-    rows = []
+    exact, blanks_lost = {}, {}
     for fmt in ROUND_TRIP_FORMATS:
         path = f"{root}/{fmt}"
         text = fmt in ("csv", "json", "xml")
         files.write_file(raw, path, fmt, row_tag="order", compression="gzip" if text else None)
         back = files.read_file(spark, path, fmt, schema=schema, row_tag="order")
-        a, b = raw, back
         if fmt in ("csv", "xml"):
-            a, b = files.blank_as_null(a), files.blank_as_null(b)
-        rows.append((fmt, *compare_rows(a, b).first()))
+            blanks_lost[fmt] = files.blank_as_null(back)
+        else:
+            exact[fmt] = back
+    found = {}
+    for original, backs in ((raw, exact), (files.blank_as_null(raw), blanks_lost)):
+        found.update(zip(backs, compare_rows(original, *backs.values()).collect(), strict=True))
+    rows = [(fmt, *found[fmt]) for fmt in ROUND_TRIP_FORMATS]
     return spark.createDataFrame(
         rows, T.StructType([T.StructField("format", T.StringType()),
                             T.StructField("rows_written", T.LongType()),

@@ -65,6 +65,23 @@ def test_compare_rows_counts_the_multiset_difference(spark):
     want = left.exceptAll(right).count() + right.exceptAll(left).count()
     assert tuple(ld.compare_rows(left, right).first()) == (4, 4, want) and want == 4
     assert tuple(ld.compare_rows(left.limit(0), right.limit(0)).first()) == (0, 0, 0)
+    several = ld.compare_rows(left, right, left, right.limit(0)).collect()
+    assert [tuple(r) for r in several] == [(4, 4, 4), (4, 4, 0), (4, 0, 4)]
+
+
+def test_round_trip_reads_the_feed_once_for_several_formats(spark, odd_dir, monkeypatch):
+    compared = []
+
+    def watched(left, *rights):
+        out = compare(left, *rights)
+        plan = out._jdf.queryExecution().optimizedPlan().collectLeaves().size()
+        compared.append((len(rights), plan))
+        return out
+
+    compare = ld.compare_rows
+    monkeypatch.setattr(ld, "compare_rows", watched)
+    ld.file_format_round_trip(spark, odd_dir)
+    assert sorted(compared) == [(2, 3), (3, 4)]
 
 
 def test_sync_second_run_reads_nothing(spark, sf_dir):
