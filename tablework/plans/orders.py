@@ -329,13 +329,14 @@ def product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sku: orders, customers, quantity sum, price statistics and percentiles,
     discrete quantity median, first/last order time and the regions sold in."""
     df = latest_orders(spark, data_dir)
+    prices = F.percentile("price", [0.5, 0.9])  # one histogram for both
     return df.groupBy("sku").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_distinct(upper_key("customer_id")).alias("customers"),
         F.sum("quantity").cast("long").alias("qty_sum"),
         F.avg("price").alias("price_avg"),
-        F.median("price").alias("price_median"),
-        F.percentile(F.col("price"), F.lit(0.9)).alias("price_p90"),
+        prices[0].alias("price_median"),
+        prices[1].alias("price_p90"),
         F.stddev_samp("price").alias("price_stddev"),
         F.var_pop("price").alias("price_var_pop"),
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY quantity)").cast("int").alias("qty_p50_disc"),

@@ -48,3 +48,22 @@ CASES = [
 def test_matches_reference(spark, sf_dir, odd_dir, job, sql, which):
     d = sf_dir if which == "sf" else odd_dir
     assert_same(job(spark, d), duck(d), sql)
+
+
+def test_product_stats_of_empty_values_from_one_price_histogram(spark, tmp_path):
+    # made-up orders: a product without price, customer and region, a null product, repeated rows
+    day = "timestamp_ntz '2026-01-0"
+    spark.sql(f"""
+        SELECT * FROM VALUES
+          (1L, 'a', 'c1', 1, 10.0D, ' North', {day}1', {day}1'), (1L, 'a', 'c1', 1, 10.0D, ' North', {day}1', {day}1'),
+          (2L, 'a', ' C1', 2, 20.0D, 'south', {day}2', {day}2'), (3L, 'a', 'c2', 4, NULL, 'NORTH', {day}3', {day}3'),
+          (4L, 'b', NULL, NULL, NULL, NULL, {day}4', {day}4'), (5L, NULL, 'c1', 3, 5.0D, '', {day}5', {day}5')
+        AS t(order_id, sku, customer_id, quantity, price, region, created_at, updated_at)
+    """).write.parquet(f"{tmp_path}/shop_orders.parquet")
+    out = o.product_stats(spark, str(tmp_path))
+    got = {r["sku"]: (r["orders"], r["customers"], r["qty_sum"], r["price_median"], r["price_p90"],
+                      r["qty_p50_disc"], r["regions"]) for r in out.collect()}
+    assert got == {"a": (3, 2, 7, 15.0, 19.0, 2, "north|south"), "b": (1, 0, None, None, None, None, ""),
+                   None: (1, 1, 3, 5.0, 5.0, 3, "")}
+    plan = out._jdf.queryExecution().sparkPlan().toString().splitlines()
+    assert next(line for line in plan if "Aggregate(" in line).count("percentile(price#") == 1
