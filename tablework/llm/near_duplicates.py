op5_near_duplicates: compute the bounds of the comparison once per worker

Symptom: comparing candidates took most of the time, although most families hold only two texts.
Evidence: for each family, least_matches evaluated the same five bounds again, at 30 to 50 ms; 551 recorded small families took 28.2 CPU seconds.
Fix: least_matches keeps its results, so a Python worker computes each bound once; the bounds and the links found stay the same.
Effect: at 0.6 GB of input CPU 1050 -> 426 s, shuffle 1.48 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.63 GB, longest task 58 -> 10 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 9122 -> 2564 s, shuffle 14.97 -> 14.97 GB, spill 0.00 -> 0.00 GB, read 16.26 -> 16.25 GB, longest task 486 -> 195 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 0.6 GB of input CPU 1095 -> 740 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 365 -> 327 s, peak JVM execution memory of a task 236 -> 236 MB.

@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,7 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.minimum.reduceat(values * f, at) for f in _FACTORS], axis=1)
 
 
+@cache  # every family of candidates needs the same few values
 def least_matches(hashes: int, percent: int, miss: float) -> int:
     """Fewest equal hashes of ``hashes`` with which a pair may still reach the threshold.
 

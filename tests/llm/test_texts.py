@@ -173,6 +173,14 @@ def brute_groups(rows):
     return {i: (len(sets[i]), root(i)) for i in sets}
 
 
+def test_families_of_near_duplicates_share_the_bounds_of_the_comparison():
+    sets = [np.arange(n, dtype=np.uint64) * np.uint64(977) for n in (50, 52, 300)]
+    near_duplicates.least_matches.cache_clear()
+    for _ in range(3):
+        assert near_duplicates.confirmed_links(sets, np.zeros(3, int), 75, 1e-6) == [(0, 1)]
+    assert near_duplicates.least_matches.cache_info().misses == 5  # one for each batch of hashes
+
+
 def test_near_duplicates_equal_brute_force(docs, monkeypatch):
     want = brute_groups([r for r in texts_of(docs) if r[0] is not None])
     for block in (near_duplicates.BLOCK_BYTES, 16_000):  # one block, then several per family
